@@ -34,3 +34,35 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, job: str, key: str) -> str:
+    """Folder for a job's written tables and checkpoints.
+
+    It lies under the session's checkpoint folder (the shared location the
+    cluster names), else under the warehouse folder, and is keyed by the
+    job's input so that runs over different inputs never share state.
+    """
+    import hashlib
+
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{root.rstrip('/')}/fleetscope/{job}/{digest}"
+
+
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    """True if `path` names a single file (on any Hadoop-supported store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def list_dir_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, or [] if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]

@@ -73,25 +73,12 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType,
     raise ValueError(f"unsupported landed format: {fmt}")
 
 
-def _arrow_type_matches(arrow_type, spark_type: T.DataType) -> bool:
-    import pyarrow as pa
-
-    if isinstance(spark_type, T.LongType):
-        return pa.types.is_int64(arrow_type)
-    if isinstance(spark_type, T.IntegerType):
-        return pa.types.is_int32(arrow_type)
-    if isinstance(spark_type, T.DoubleType):
-        return pa.types.is_float64(arrow_type)
-    if isinstance(spark_type, T.StringType):
-        return pa.types.is_string(arrow_type) or pa.types.is_large_string(arrow_type)
-    if isinstance(spark_type, T.BooleanType):
-        return pa.types.is_boolean(arrow_type)
-    if isinstance(spark_type, T.TimestampType):
-        # An instant: a Parquet timestamp adjusted to UTC.
-        return pa.types.is_timestamp(arrow_type) and arrow_type.tz is not None
-    if isinstance(spark_type, T.DateType):
-        return pa.types.is_date32(arrow_type)
-    return False
+def _arrow_kind(spark_type: T.DataType) -> str:
+    """Name of the Parquet/Arrow physical kind a declared type must have."""
+    kinds = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "double",
+             T.StringType: "string", T.BooleanType: "bool", T.DateType: "date32[day]",
+             T.TimestampType: "instant"}
+    return kinds.get(type(spark_type), spark_type.simpleString())
 
 
 def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -99,24 +86,30 @@ def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None
     files = spark.read.parquet(path).inputFiles()
     if not files:
         return
-    expected = [(f.name, f.dataType.json()) for f in schema.fields]
+    expected = [(f.name, _arrow_kind(f.dataType)) for f in schema.fields]
 
     def mismatches(batches):
+        # Self-contained so that executors need only pandas and pyarrow.
         import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        want = [(name, T._parse_datatype_json_string(js)) for name, js in expected]
+        def kind(t):
+            if pa.types.is_timestamp(t):
+                return "instant" if t.tz is not None else "local_timestamp"
+            if pa.types.is_large_string(t):
+                return "string"
+            return str(t)
+
         for pdf in batches:
             bad = []
             for uri in pdf["path"]:
                 fs, rel = pafs.FileSystem.from_uri(uri)
                 got = pq.read_schema(rel, filesystem=fs)
-                names = [n for n in got.names]
-                ok = names == [n for n, _ in want] and all(
-                    _arrow_type_matches(got.field(n).type, t) for n, t in want)
-                if not ok:
-                    bad.append((uri, str(got).replace("\n", "; ")))
+                found = [(f.name, kind(f.type)) for f in got]
+                if found != expected:
+                    bad.append((uri, ", ".join(f"{n} {k}" for n, k in found)))
             yield pd.DataFrame(bad, columns=["path", "found"])
 
     listing = spark.createDataFrame([(f,) for f in files], "path string")
