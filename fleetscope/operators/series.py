@@ -28,13 +28,15 @@ def time_buckets(ts: str = "ts"):
 def with_rate(readings: DataFrame, keys=SERIES) -> DataFrame:
     """Add `rate`: change per second against the immediately preceding row.
 
-    Rows are ordered by (ts, reading_id). The rate is null for a series'
-    first row, when no time elapsed, or when either value is not usable.
+    Rows are ordered by (ts, reading_id); rows equal in both are further
+    ordered by value (null first), so the result does not depend on the
+    order rows arrive in. The rate is null for a series' first row, when no
+    time elapsed, or when either value is not usable.
     """
     prev = F.struct(F.col("ts").alias("p_ts"), F.col("reading_id").alias("p_id"),
                     F.col("value").alias("p_value"))
-    scanned = prior_max(readings, prev, "_prev", keys, [F.col("ts"), F.col("reading_id")],
-                        time_buckets())
+    scanned = prior_max(readings, prev, "_prev", keys,
+                        [F.col("ts"), F.col("reading_id"), F.col("value")], time_buckets())
     elapsed = seconds_between(F.col("_prev.p_ts"), F.col("ts"))
     raw = F.try_divide(F.col("value") - F.col("_prev.p_value"), elapsed)
     ok = (F.col("_prev").isNotNull() & (elapsed != 0) & is_usable("value")
@@ -124,22 +126,22 @@ def resample_last(readings: DataFrame, start: str, end: str, step_us: int,
 def runs_above(considered: DataFrame, threshold: str, keys=SERIES) -> DataFrame:
     """Maximal runs of consecutive rows with value above `threshold`.
 
-    Rows are ordered by (ts, reading_id). A run is identified by the last row
-    at or below the threshold before it (a prefix max of that row's order
-    key), so runs are found with the bucketed scan and then aggregated.
+    Rows are ordered by (ts, reading_id, value). A run is identified by the
+    last row at or below the threshold before it (a prefix max of that row's
+    order key), so runs are found with the bucketed scan and then aggregated.
     """
     above = F.col("value") > F.col(threshold)
-    breaker = F.when(~above, F.struct("ts", "reading_id"))
+    order = F.struct("ts", "reading_id", "value")
+    breaker = F.when(~above, order)
     scanned = prior_max(considered, breaker, "_since", keys,
-                        [F.col("ts"), F.col("reading_id")], time_buckets())
-    last = (considered.groupBy(*keys)
-            .agg(F.max(F.struct("ts", "reading_id")).alias("_series_last")))
+                        [F.col("ts"), F.col("reading_id"), F.col("value")], time_buckets())
+    last = considered.groupBy(*keys).agg(F.max(order).alias("_series_last"))
     runs = (scanned.filter(above)
             .groupBy(*keys, "_since")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.max("value").alias("peak_value"),
                  F.count(F.lit(1)).alias("n_readings"),
-                 F.max(F.struct("ts", "reading_id")).alias("_run_last")))
+                 F.max(order).alias("_run_last")))
     return (runs.join(last, list(keys), "left")
             .select(*keys, "start_ts", "end_ts", "peak_value", "n_readings",
                     (F.col("_run_last") == F.col("_series_last")).alias("is_open")))

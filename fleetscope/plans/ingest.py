@@ -133,7 +133,8 @@ WITH a AS (
     AND (l.min_value IS NULL OR r.value >= l.min_value)
     AND (l.max_value IS NULL OR r.value <= l.max_value)
   QUALIFY row_number() OVER (PARTITION BY r.device_id, r.metric, r.ts
-                             ORDER BY r.reading_id, r.received_at) = 1
+                             ORDER BY r.reading_id, r.received_at, r.payload NULLS LAST,
+                                      r.value NULLS LAST) = 1
 ), p AS (
   SELECT *, CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS pj FROM a
 ), j AS (

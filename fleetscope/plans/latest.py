@@ -18,7 +18,8 @@ def latest_reading_per_series(spark: SparkSession, tables: str) -> DataFrame:
 LATEST_READING_PER_SERIES_SQL = """
 SELECT device_id, metric, ts, reading_id, value FROM readings
 QUALIFY row_number() OVER (PARTITION BY device_id, metric
-                           ORDER BY ts DESC, reading_id DESC, received_at DESC) = 1
+                           ORDER BY ts DESC, reading_id DESC, received_at DESC,
+                                    value DESC NULLS LAST) = 1
 """
 
 

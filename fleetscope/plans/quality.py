@@ -62,5 +62,5 @@ DEDUPLICATE_READINGS_SQL = """
 SELECT reading_id, device_id, metric, ts, value, payload, received_at
 FROM readings
 QUALIFY row_number() OVER (PARTITION BY device_id, metric, ts
-                           ORDER BY reading_id, received_at) = 1
+                           ORDER BY reading_id, received_at, payload NULLS LAST, value NULLS LAST) = 1
 """

@@ -77,7 +77,7 @@ _ACCEPTED_SQL = """
 _KEPT_SQL = f"""
   SELECT * FROM ({_ACCEPTED_SQL}) a
   QUALIFY row_number() OVER (PARTITION BY device_id, metric, ts
-                             ORDER BY reading_id, received_at) = 1
+                             ORDER BY reading_id, received_at, payload NULLS LAST, value NULLS LAST) = 1
 """
 
 CLEAN_DAILY_SUMMARY_SQL = f"""
