@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 # Text conventions of landed JSON-lines and CSV files: ISO-8601 instants with
 # six fraction digits and an offset, NaN and infinities spelled out, an empty
-# unquoted CSV field for null and a quoted "" for the empty string.
+# unquoted CSV field for null, a quoted "" for the empty string, and spaces
+# around CSV values kept as they are.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TEXT_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT}
 CSV_OPTIONS = {
@@ -33,6 +34,8 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "escape": '"',
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 _CORRUPT = "_corrupt_record"
@@ -95,9 +98,11 @@ def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        def kind(t):
+        def kind(t, physical):
             if pa.types.is_timestamp(t):
-                return "instant" if t.tz is not None else "local_timestamp"
+                # INT96 timestamps and UTC-adjusted INT64 ones are instants.
+                return "instant" if t.tz is not None or physical == "INT96" \
+                    else "local_timestamp"
             if pa.types.is_large_string(t):
                 return "string"
             return str(t)
@@ -106,8 +111,11 @@ def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None
             bad = []
             for uri in pdf["path"]:
                 fs, rel = pafs.FileSystem.from_uri(uri)
-                got = pq.read_schema(rel, filesystem=fs)
-                found = [(f.name, kind(f.type)) for f in got]
+                meta = pq.read_metadata(rel, filesystem=fs)
+                got = meta.schema.to_arrow_schema()
+                physical = {meta.schema.column(i).path: meta.schema.column(i).physical_type
+                            for i in range(meta.num_columns)}
+                found = [(f.name, kind(f.type, physical.get(f.name))) for f in got]
                 if found != expected:
                     bad.append((uri, ", ".join(f"{n} {k}" for n, k in found)))
             yield pd.DataFrame(bad, columns=["path", "found"])
@@ -152,8 +160,14 @@ def _check_text(spark: SparkSession, path: str, schema: T.StructType, fmt: str)
 
 
 def _corrupt_files(probe: DataFrame):
-    return (probe.select(F.col("_metadata.file_path").alias("path"), F.col(_CORRUPT))
+    # Every declared column is kept in the output: the parser then converts
+    # all of them (pruned columns are not checked), and Spark does not allow
+    # the corrupt-record column to be queried alone.
+    data = [c for c in probe.columns if c != _CORRUPT]
+    return (probe.select(F.col("_metadata.file_path").alias("path"), F.col(_CORRUPT),
+                         F.xxhash64(*data).alias("_row_hash"))
             .filter(F.col(_CORRUPT).isNotNull())
             .select("path", F.concat(F.lit("unparsable record "),
-                                     F.substring(_CORRUPT, 1, 200)).alias("why"))
+                                     F.substring(_CORRUPT, 1, 200)).alias("why"),
+                    "_row_hash")
             .take(1))
