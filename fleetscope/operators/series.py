@@ -145,3 +145,28 @@ def runs_above(considered: DataFrame, threshold: str, keys=SERIES) -> DataFrame:
     return (runs.join(last, list(keys), "left")
             .select(*keys, "start_ts", "end_ts", "peak_value", "n_readings",
                     (F.col("_run_last") == F.col("_series_last")).alias("is_open")))
+
+
+def events_in_gaps(found_gaps: DataFrame, marks: DataFrame, events: DataFrame,
+                   keys, ts: str = "ts") -> DataFrame:
+    """Add `n_inside`: events of the same keys strictly inside each gap.
+
+    `found_gaps` holds gaps found by `gaps` over `marks`, so each gap_start
+    and gap_end are consecutive instants of `marks`. An event lies strictly
+    inside a gap exactly when the latest mark at or before it is the gap's
+    start and the event is later than that mark. Each event is therefore
+    tagged with its latest mark by the bucketed prefix scan (marks sort
+    first at equal instants) and events are counted per (keys, mark): no
+    range join, and no event is paired with more than one gap.
+    """
+    keys = list(keys)
+    merged = (marks.select(*keys, ts, F.lit(0).alias("_side"))
+              .unionByName(events.select(*keys, ts, F.lit(1).alias("_side"))))
+    mark = F.when(F.col("_side") == 0, F.col(ts))
+    tagged = prior_max(merged, mark, "_mark", keys, [F.col(ts), F.col("_side")],
+                       time_buckets(ts))
+    inside = (tagged.filter((F.col("_side") == 1) & (F.col(ts) > F.col("_mark")))
+              .groupBy(*keys, F.col("_mark").alias("gap_start"))
+              .agg(F.count(F.lit(1)).alias("n_inside")))
+    return (found_gaps.join(inside, [*keys, "gap_start"], "left")
+            .withColumn("n_inside", F.coalesce("n_inside", F.lit(0).cast("long"))))

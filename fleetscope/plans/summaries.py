@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.functions.text import zone_or_utc
 from fleetscope.functions.time import MICROS_PER_HOUR, utc_day
 from fleetscope.functions.values import is_usable
 from fleetscope.operators.dedupe import deduplicate
@@ -233,3 +234,56 @@ SELECT CASE grouping(region, area, site_id, device_id)
 FROM placed
 GROUP BY ROLLUP (region, area, site_id, device_id)
 """
+
+
+def site_zones(devices: DataFrame, sites: DataFrame) -> DataFrame:
+    """device_id -> site_id, site_name and the site's time zone (UTC when the
+    site has none, an unknown one, or is missing from `sites`)."""
+    placed = devices.select("device_id", "site_id").filter(F.col("site_id").isNotNull())
+    zones = sites.select(F.col("site_id").alias("_site_id"), "site_name",
+                         zone_or_utc("tz").alias("tz"))
+    return (placed.join(zones, F.col("site_id") == F.col("_site_id"), "left")
+            .select("device_id", "site_id", "site_name",
+                    F.coalesce("tz", F.lit("UTC")).alias("tz")))
+
+
+def site_local_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per site, metric and local calendar day at the site: readings, distinct
+    devices, mean, min and max of validated, deduplicated readings.
+
+    The day is taken in the site's own time zone, so a day's figures match
+    the site's working day instead of the UTC day. Each reading needs its
+    device's zone before it can be given a day, so the readings are joined
+    with the per-device zone table first (broadcast by the planner when it
+    is small, a shuffle join with skew splitting when it is not) and then
+    reduced per device before the per-site aggregation.
+    """
+    kept = clean_readings(load(spark, tables, "readings"),
+                          load(spark, tables, "metric_limits"))
+    zones = site_zones(load(spark, tables, "devices"), load(spark, tables, "sites"))
+    placed = kept.select("device_id", "metric", "ts", "value").join(zones, "device_id", "inner")
+    local_day = utc_day(F.from_utc_timestamp(F.col("ts"), F.col("tz")))
+    per_device = (placed.groupBy("site_id", "site_name", "tz", "metric",
+                                 local_day.alias("day"), "device_id")
+                  .agg(F.count("value").alias("n"), F.sum("value").alias("s"),
+                       F.min("value").alias("lo"), F.max("value").alias("hi")))
+    return (per_device.groupBy("site_id", "site_name", "tz", "metric", "day")
+            .agg(F.sum("n").alias("n_readings"), F.count("device_id").alias("n_devices"),
+                 (F.sum("s") / F.sum("n")).alias("mean_value"),
+                 F.min("lo").alias("min_value"), F.max("hi").alias("max_value")))
+
+
+SITE_LOCAL_DAILY_SUMMARY_SQL = f"""
+WITH z AS (
+  SELECT d.device_id, d.site_id, s.site_name,
+         coalesce(nullif(trim(s.tz, ' '), ''), 'UTC') AS tz
+  FROM devices d LEFT JOIN sites s ON d.site_id = s.site_id
+  WHERE d.site_id IS NOT NULL
+)
+SELECT z.site_id, z.site_name, z.tz, k.metric, CAST(timezone(z.tz, k.ts) AS DATE) AS day,
+       count(*) AS n_readings, count(DISTINCT k.device_id) AS n_devices,
+       avg(k.value) AS mean_value, min(k.value) AS min_value, max(k.value) AS max_value
+FROM ({_KEPT_SQL}) k
+JOIN z ON k.device_id = z.device_id
+GROUP BY 1, 2, 3, 4, 5
+"""
