@@ -197,3 +197,17 @@ def test_gateway_batches_typed_and_quarantined(spark):
     got = sorted((r["position"], r["device_id"], r["metric"], r["value"]) for r in out.collect())
     assert got == [(0, 5, "co2", 401.5), (1, None, None, None), (2, 7, "rh", None)]
     assert sorted(r["batch_id"] for r in quarantine.collect()) == [2, 3]
+
+
+def test_gateway_reject_reasons(spark):
+    from fleetscope.streaming.gateway import GATEWAY_READINGS, with_gateway_reason
+    received = dt.datetime(2026, 3, 2, 1)
+    rows = [(1, 0, "gw-0000000001", received, None, "temperature", ts(0), 20.0),
+            (1, 1, "gw-0000000001", received, 5, "temperature", None, 20.0),
+            (1, 2, "gw-0000000001", received, 5, None, ts(0), 20.0),
+            (1, 3, "gw-0000000001", received, 5, "temperature", ts(0), None),
+            (1, 4, "gw-0000000001", received, 5, "temperature", ts(0), 20.0)]
+    df = spark.createDataFrame(rows, GATEWAY_READINGS)
+    got = {r["position"]: r["reject_reason"]
+           for r in with_gateway_reason(df, limits(spark)).collect()}
+    assert got == {0: "no_device", 1: "no_time", 2: "unknown_metric", 3: "null_value", 4: None}

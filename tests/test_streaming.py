@@ -11,7 +11,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from fleetscope.streaming import jobs
+from fleetscope.streaming import gateway, jobs
 from tests.oracle import assert_same
 
 N_FILES = 6
@@ -93,3 +93,39 @@ def test_rerun_without_new_files_changes_nothing(spark, landing_small):
     again = _run(spark, jobs.stream_ingest_readings, tables, files, len(files), folder, 3)
     assert again.count() == n
     assert again.select("reading_id").distinct().count() == n
+
+
+def _gateway_landing(scale: str):
+    """Split gateway batches into files in arrival order; repeats of a batch
+    can fall into different files."""
+    src = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    table = pq.read_table(os.path.join(src, "gateway_batches.parquet"))
+    table = table.sort_by([("received_at", "ascending"), ("batch_id", "ascending")])
+    root = tempfile.mkdtemp(prefix="fleetscope-gw-landing-")
+    tables = os.path.join(root, "tables")
+    os.makedirs(tables)
+    pq.write_table(table, os.path.join(tables, "gateway_batches.parquet"))
+    shutil.copy(os.path.join(src, "metric_limits.parquet"), tables)
+    files = []
+    step = -(-table.num_rows // N_FILES)
+    for i in range(N_FILES):
+        path = os.path.join(root, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        files.append(path)
+    return tables, files
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_gateway_stream_batches_and_resume_match_sql(spark, scale):
+    tables, files = _gateway_landing(scale)
+    one_each = tempfile.mkdtemp(prefix="fleetscope-stream-")
+    result = _run(spark, gateway.stream_gateway_readings, tables, files, len(files),
+                  one_each, per_trigger=1)
+    assert_same(result, tables, gateway.STREAM_GATEWAY_READINGS_SQL)
+    resumed = tempfile.mkdtemp(prefix="fleetscope-stream-")
+    _run(spark, gateway.stream_gateway_readings, tables, files, 2, resumed, per_trigger=1)
+    _run(spark, gateway.stream_gateway_readings, tables, files, 4, resumed, per_trigger=2)
+    result = _run(spark, gateway.stream_gateway_readings, tables, files, len(files), resumed,
+                  per_trigger=None)
+    assert_same(result, tables, gateway.STREAM_GATEWAY_READINGS_SQL)
