@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.time import (
-    MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_number, ceil_to, floor_to, micros,
-    seconds_between,
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, bucket_number, ceil_to, floor_to,
+    micros, seconds_between,
 )
 from fleetscope.functions.values import is_usable
 from fleetscope.operators.scan import prior_max
@@ -44,35 +44,125 @@ def with_rate(readings: DataFrame, keys=SERIES) -> DataFrame:
     return scanned.withColumn("rate", F.when(ok & is_usable(raw), raw)).drop("_prev")
 
 
-def with_rolling_zscore(readings: DataFrame, span_us: int, keys=SERIES) -> DataFrame:
+def _merge_moments(a: dict, b: dict) -> dict:
+    """Count, mean, sum of squared deviations (M2), min and max of the union
+    of two disjoint sets, from those of each set (pairwise update of Chan,
+    Golub and LeVeque). An empty set has n = 0 and null statistics."""
+    n = a["n"] + b["n"]
+    ma, mb = F.coalesce(a["mean"], F.lit(0.0)), F.coalesce(b["mean"], F.lit(0.0))
+    delta = mb - ma
+    mean = F.when(n > 0, ma + delta * b["n"] / n)
+    m2 = F.when(n > 0, F.coalesce(a["m2"], F.lit(0.0)) + F.coalesce(b["m2"], F.lit(0.0))
+                + F.when((a["n"] > 0) & (b["n"] > 0), delta * delta * a["n"] * b["n"] / n)
+                .otherwise(F.lit(0.0)))
+    return {"n": n, "mean": mean, "m2": m2,
+            "lo": F.least(a["lo"], b["lo"]), "hi": F.greatest(a["hi"], b["hi"])}
+
+
+def _moments(prefix: str) -> dict:
+    return {k: F.col(f"{prefix}_{k}") for k in ("n", "mean", "m2", "lo", "hi")}
+
+
+def with_rolling_zscore(readings: DataFrame, span_us: int, keys=SERIES,
+                        bucket_us: int = MICROS_PER_MINUTE) -> DataFrame:
     """Add `zscore` against the usable values of the series in [ts - span, ts).
 
     Readings at the same instant as the row (the row included) are left out.
     The score is null for an unusable value, fewer than two reference
     values, or a reference set whose values are all equal.
 
-    Time is cut into blocks of `span_us`; a row's reference set lies in its
-    own block and the previous one. Each usable row is therefore copied once
-    into the next block as context, and the range window runs per
-    (series, block) instead of over a whole series.
+    No task holds more than one `bucket_us` bucket of a series' rows, however
+    busy the series. The reference set of instant t is split at bucket
+    boundaries into three disjoint parts:
+
+    - the full buckets strictly between the bucket of t - span and that of t,
+      from a range window over per-bucket partials (count, mean, M2, min,
+      max), which has one row per series and bucket;
+    - the rows of t's own bucket before t, and the rows of the bucket of
+      t - span from t - span on, both from one window per (series, bucket):
+      each distinct instant adds two probe rows without a value, one at t and
+      one at t - span, whose running and trailing frames give those parts.
+
+    The parts are merged with the pairwise mean and M2 update, so the
+    deviation is computed from centred sums, never from a raw sum of squares.
     """
-    block = bucket_number("ts", span_us)
-    base = readings.withColumn("_block", block).withColumn("_own", F.lit(True))
-    context = (readings.filter(is_usable("value"))
-               .withColumn("_block", block + 1).withColumn("_own", F.lit(False)))
-    both = base.unionByName(context)
-    w = (Window.partitionBy(*keys, "_block").orderBy(micros("ts"))
-         .rangeBetween(-span_us, -1))
-    v = F.when(is_usable("value"), F.col("value"))
-    scored = both.select(
-        "*", F.count(v).over(w).alias("_n"), F.avg(v).over(w).alias("_mean"),
-        F.stddev_samp(v).over(w).alias("_sd"), F.min(v).over(w).alias("_lo"),
-        F.max(v).over(w).alias("_hi"))
+    if span_us % bucket_us:
+        raise ValueError("span must be a whole number of buckets")
+    keys = list(keys)
+    k = span_us // bucket_us
+    usable = readings.filter(is_usable("value")).select(*keys, "ts", "value")
+    t = micros("ts")
+    data = usable.select(*keys, t.alias("_t"), F.col("value").alias("_v"),
+                         F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_target"))
+    instants = usable.select(*keys, t.alias("_target")).distinct()
+    probe = F.explode(F.array(
+        F.struct(F.lit(2).alias("_kind"), F.col("_target").alias("_t")),
+        F.struct(F.lit(1).alias("_kind"), (F.col("_target") - span_us).alias("_t"))))
+    probes = instants.select(*keys, "_target", probe.alias("_p")).select(
+        *keys, F.col("_p._t").alias("_t"), F.lit(None).cast("double").alias("_v"),
+        F.col("_p._kind").alias("_kind"), "_target")
+    rows = (data.unionByName(probes)
+            .withColumn("_b", ((F.col("_t") - F.pmod("_t", F.lit(bucket_us)))
+                               / F.lit(bucket_us)).cast("long")))
+
+    within = Window.partitionBy(*keys, "_b").orderBy("_t")
+    before = within.rangeBetween(Window.unboundedPreceding, -1)
+    after = within.rangeBetween(0, Window.unboundedFollowing)
+    v = F.col("_v")
+    frame = F.when(F.col("_kind") == 2, 0).otherwise(1)
+    stats = {"n": lambda w: F.count(v).over(w), "mean": lambda w: F.avg(v).over(w),
+             "m2": lambda w: F.var_pop(v).over(w) * F.count(v).over(w),
+             "lo": lambda w: F.min(v).over(w), "hi": lambda w: F.max(v).over(w)}
+    scanned = rows.select(
+        *keys, "_b", "_kind", "_target",
+        *[F.when(frame == 0, agg(before)).otherwise(agg(after)).alias(f"_e_{n}")
+          for n, agg in stats.items()]).filter(F.col("_kind") > 0)
+
+    # Full buckets between the two edge buckets, per bucket of t.
+    per_bucket = usable.groupBy(*keys, bucket_number("ts", bucket_us).alias("_b")).agg(
+        F.count("value").alias("_bn"), F.avg("value").alias("_bmean"),
+        (F.var_pop("value") * F.count("value")).alias("_bm2"),
+        F.min("value").alias("_blo"), F.max("value").alias("_bhi"))
+    series = Window.partitionBy(*keys)
+    shift = F.percentile_approx("_bmean", 0.5).over(series)
+    centred = per_bucket.withColumn("_shift", shift).withColumn("_d", F.col("_bmean") - F.col("_shift"))
+    between = Window.partitionBy(*keys).orderBy("_b").rangeBetween(-(k - 1), -1)
+    n_mid = F.coalesce(F.sum("_bn").over(between), F.lit(0).cast("long"))
+    s1 = F.sum(F.col("_bn") * F.col("_d")).over(between)
+    q = F.sum(F.col("_bm2") + F.col("_bn") * F.col("_d") * F.col("_d")).over(between)
+    middle = centred.select(
+        *keys, "_b", n_mid.alias("_m_n"),
+        F.when(n_mid > 0, F.col("_shift") + s1 / n_mid).alias("_m_mean"),
+        F.when(n_mid > 0, q - s1 * s1 / n_mid).alias("_m_m2"),
+        F.min("_blo").over(between).alias("_m_lo"), F.max("_bhi").over(between).alias("_m_hi"))
+
+    # One row per instant: the start-bucket part from its kind-1 probe, the
+    # own-bucket part and the full buckets from its kind-2 probe.
+    attached = scanned.join(middle, [*keys, "_b"], "left")
+    own = F.col("_kind") == 2
+
+    def pick(kind_is_own, name: str, out: str):
+        return F.max(F.when(kind_is_own, F.col(name))).alias(out)
+
+    parts = attached.groupBy(*keys, "_target").agg(
+        *[pick(~own, f"_e_{n}", f"_a_{n}") for n in stats],
+        *[pick(own, f"_e_{n}", f"_c_{n}") for n in stats],
+        *[pick(own, f"_m_{n}", f"_m_{n}") for n in stats])
+    parts = parts.withColumn("_m_n", F.coalesce("_m_n", F.lit(0).cast("long")))
+    total = _merge_moments(_merge_moments(_moments("_a"), _moments("_m")), _moments("_c"))
+    scores = parts.select(
+        *[F.col(c).alias(f"_z_{c}") for c in keys], "_target",
+        total["n"].alias("_n"), total["mean"].alias("_mean"),
+        F.sqrt(F.when(total["n"] >= 2, total["m2"] / (total["n"] - 1))).alias("_sd"),
+        total["lo"].alias("_lo"), total["hi"].alias("_hi"))
+
+    cond = [F.col(c) == F.col(f"_z_{c}") for c in keys] + [micros("ts") == F.col("_target")]
+    joined = readings.join(scores, cond, "left")
     z = F.try_divide(F.col("value") - F.col("_mean"), F.col("_sd"))
     ok = (is_usable("value") & (F.col("_n") >= 2) & (F.col("_lo") != F.col("_hi"))
           & (F.col("_sd") > 0))
-    return (scored.filter("_own").withColumn("zscore", F.when(ok, z))
-            .drop("_block", "_own", "_n", "_mean", "_sd", "_lo", "_hi"))
+    return (joined.withColumn("zscore", F.when(ok, z))
+            .drop(*[f"_z_{c}" for c in keys], "_target", "_n", "_mean", "_sd", "_lo", "_hi"))
 
 
 def gaps(df: DataFrame, keys, min_gap_us: int, ts: str = "ts") -> DataFrame:

@@ -211,3 +211,34 @@ def test_gateway_reject_reasons(spark):
     got = {r["position"]: r["reject_reason"]
            for r in with_gateway_reason(df, limits(spark)).collect()}
     assert got == {0: "no_device", 1: "no_time", 2: "unknown_metric", 3: "null_value", 4: None}
+
+
+@pytest.mark.parametrize("bucket_minutes", [1, 5, 60])
+def test_zscore_equals_brute_force(spark, bucket_minutes):
+    rng = random.Random(bucket_minutes)
+    rows = []
+    for i in range(500):
+        series = rng.randrange(3)
+        minute = rng.randrange(0, 12 * 60) if i % 7 else rng.choice([0, 59, 60, 120])
+        value = 1000.0 + rng.gauss(0, 1) if i % 11 else rng.choice([float("nan"), None, 5.0])
+        rows.append((i, series, "pressure", minute, value))
+    df = readings(spark, rows)
+    span = 60 * MICROS_PER_MINUTE
+    got = {r["reading_id"]: r["zscore"] for r in
+           with_rolling_zscore(df, span, bucket_us=bucket_minutes * MICROS_PER_MINUTE).collect()}
+
+    def usable(x):
+        return x is not None and x == x
+
+    for rid, series, _m, minute, value in rows:
+        ref = [v for _r, s, _m2, m, v in rows
+               if s == series and minute - 60 <= m < minute and usable(v)]
+        expected = None
+        if usable(value) and len(ref) >= 2 and min(ref) != max(ref):
+            mean = sum(ref) / len(ref)
+            sd = (sum((x - mean) ** 2 for x in ref) / (len(ref) - 1)) ** 0.5
+            expected = (value - mean) / sd if sd > 0 else None
+        if expected is None:
+            assert got[rid] is None, rid
+        else:
+            assert got[rid] == pytest.approx(expected, rel=1e-9, abs=1e-9), rid
