@@ -85,8 +85,8 @@ def find_copies(spark: SparkSession, source: str, folder: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Every row of the document files with the row that stands for its text.
 
-    Returns doc_id, keep_id (smallest id with the same text), group_size and
-    kept. Null and empty texts are one group. Of rows that repeat an id and a
+    Returns doc_id, keep_id (smallest id with the same text), group_size,
+    kept, text_digest, and the row's place (file, row). Null and empty texts are one group. Of rows that repeat an id and a
     text, one is kept. Rows without an id come last in a group.
     """
     groups = written(update_groups(spark, source, folder, digest, max_files_per_trigger),
@@ -107,10 +107,21 @@ def find_copies(spark: SparkSession, source: str, folder: str,
     return alike.unionByName(apart).select(
         F.col("place.doc_id").alias("doc_id"), F.col("first.doc_id").alias("keep_id"),
         F.col("n").alias("group_size"), (F.col("place") == F.col("first")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_digest"))
+        F.lower(F.hex("digest")).alias("text_digest"), "place.file", "place.row")
+
+
+def first_copies(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """The rows of the document files that stand for their text, all columns."""
+    docs = spark.read.parquet(source)
+    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                         F.xxhash64("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("row"))
+    copies = find_copies(spark, source, folder).filter(~F.col("kept")).select("file", "row")
+    return placed.join(copies, ["file", "row"], "left_anti").select("document.*")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the id that stays for its text."""
     found = find_copies(spark, table_path(tables, "documents"), new_folder(spark, "exact_dedup"))
-    return found.withColumnRenamed("text_digest", "text_sha256")
+    return found.select("doc_id", "keep_id", "group_size", "kept",
+                        F.col("text_digest").alias("text_sha256"))

@@ -13,6 +13,7 @@ long text, and every block counts.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,6 +127,18 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",
     return with_text_columns(docs, text, [T.StructField(out, T.DoubleType())], compute)
 
 
+def reject_bad_text(docs: DataFrame, model: QualityModel, text: str = "text",
+                    keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of `docs` whose whole text scores `keep_from` or more, with
+    all their columns. Null and empty texts are judged by their score too."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.score(t) >= keep_from for t in batch.column(text).to_pylist()]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def _held_out(doc_id: Column) -> Column:
     return bucket_of(doc_id, 4) == 2
 
