@@ -3,8 +3,10 @@
 One zstandard dictionary is built from text labelled good and one from text
 labelled bad. A text compresses better with the dictionary of its own kind:
 the difference of the two compressed sizes, divided by their mean, says
-which kind it resembles. Logistic regression on labelled texts that took no
-part in the dictionaries turns the difference into a probability.
+which kind it resembles. Two more figures come with it: how far the text
+shrinks at all, since text that repeats itself shrinks with any dictionary,
+and how much text there is to judge. Logistic regression on labelled texts
+that took no part in the dictionaries turns them into a probability.
 
 Texts are compressed in blocks, so that the dictionary still matters in a
 long text, and every block counts.
@@ -31,7 +33,11 @@ DICTIONARY_BYTES = 64_000
 # one text adds at most; the rest of the labelled rows is not needed.
 TRAINING_TEXTS = 2_000
 TRAINING_BYTES = 8_000
+# Texts of this size count half: a few words say little about quality.
+SHORT_BYTES = 100
 KEEP_FROM = 0.7
+# Texts below this score are more likely bad than good.
+REJECT_BELOW = 0.5
 
 
 @dataclass(frozen=True)
@@ -40,24 +46,28 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    slope: float = 1.0
-    offset: float = 0.0
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is good; an empty text has the score of a
-        text that both dictionaries compress alike."""
-        x = self.slope * self.difference(text) + self.offset
+        """Probability that a text is good. An empty text shows nothing, so its
+        score is what the labels say about texts as a whole."""
+        x = np.dot(self.weights, self.evidence(text))
         return float(1 / (1 + np.exp(-np.clip(x, -50, 50))))
 
-    def difference(self, text: str | None) -> float:
+    def evidence(self, text: str | None) -> tuple[float, ...]:
+        """Normalised size difference, log of the share that is left after
+        compression, and amount of text (0 to 1), with a constant 1."""
         good, bad = _compressors(self.good, self.bad)
-        data = (text or "").encode()
+        data = (text or "").encode("utf-8", "replace")
         a = b = 0
         for start in range(0, len(data), BLOCK_BYTES):
             block = data[start:start + BLOCK_BYTES]
             a += len(good.compress(block))
             b += len(bad.compress(block))
-        return 2 * (b - a) / (a + b) if a + b else 0.0
+        amount = len(data) / (len(data) + SHORT_BYTES)
+        if not data:
+            return 0.0, 0.0, 0.0, 1.0
+        return 2 * (b - a) / (a + b) * amount, np.log((a + b) / 2 / len(data)) * amount, amount, 1.0
 
 
 @functools.lru_cache(maxsize=4)
@@ -78,20 +88,28 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"".join(blocks)[-DICTIONARY_BYTES:]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton's method. A small
-    penalty on the slope keeps it finite when the labels separate fully."""
-    a = np.c_[x, np.ones_like(x)]
-    w = np.zeros(2)
-    penalty = np.diag([1e-3, 1e-6])
+def _without_shared_lines(good: list[str], bad: list[str]) -> tuple[list[str], list[str]]:
+    """Both groups without the lines that both have: notices and the like
+    stand in any text and say nothing about its quality."""
+    shared = set.intersection(*({line for t in group for line in t.split("\n")}
+                                for group in (good, bad)))
+    return tuple([kept for t in group if (kept := "\n".join(
+        line for line in t.split("\n") if line not in shared))] for group in (good, bad))
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray) -> tuple[float, ...]:
+    """Weights of a logistic regression by Newton's method; `share` weighs the
+    rows. A small penalty keeps them finite when the labels separate fully."""
+    w = np.zeros(x.shape[1])
+    penalty = np.diag([1e-2] * (len(w) - 1) + [1e-6])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -50, 50)))
-        gradient = a.T @ (p - y) + penalty @ w
-        step = np.linalg.solve(a.T @ (a * (p * (1 - p))[:, None]) + penalty, gradient)
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
+        gradient = x.T @ (share * (p - y)) + penalty @ w
+        step = np.linalg.solve(x.T @ (x * (share * p * (1 - p))[:, None]) + penalty, gradient)
         w -= step
         if np.abs(step).max() < 1e-8:
             break
-    return float(w[0]), float(w[1])
+    return tuple(w.tolist())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text",
@@ -112,10 +130,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text",
     if min(map(len, sample)) < 3:
         raise ValueError("three texts of each label are needed at least")
     build, held = zip(*[([t for i, t in enumerate(s) if i % 3], s[::3]) for s in sample])
-    model = QualityModel(_dictionary(build[0]), _dictionary(build[1]))
-    x = np.array([model.difference(t) for group in held for t in group])
+    model = QualityModel(*map(_dictionary, _without_shared_lines(*build)))
+    x = np.array([model.evidence(t) for group in held for t in group])
     y = np.repeat([1.0, 0.0], [len(held[0]), len(held[1])])
-    return QualityModel(model.good, model.bad, *_logistic(x, y))
+    # Each label weighs as much as it does among all labelled rows.
+    n = {r["label"]: r["count"] for r in keyed.groupBy("label").count().collect()}
+    share = np.where(y == 1, n[1] / len(held[0]), n[0] / len(held[1])) * len(y) / (n[0] + n[1])
+    return QualityModel(model.good, model.bad, _logistic(x, y, share))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",
@@ -128,12 +149,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",
 
 
 def reject_bad_text(docs: DataFrame, model: QualityModel, text: str = "text",
-                    keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows of `docs` whose whole text scores `keep_from` or more, with
+                    reject_below: float = REJECT_BELOW) -> DataFrame:
+    """The rows of `docs` whose whole text scores `reject_below` or more, with
     all their columns. Null and empty texts are judged by their score too."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [model.score(t) >= keep_from for t in batch.column(text).to_pylist()]
+            good = [model.score(t) >= reject_below for t in batch.column(text).to_pylist()]
             yield batch.filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(select, docs.schema)
