@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm.tables import load_text_table
+from fleetscope.llm.tables import load_text_table, new_folder, written
 
 # Lines that decide about a cut after the last of them.
 WINDOW_LINES = 2
@@ -43,6 +43,13 @@ def _chunks(lines: Column, ends: Column) -> Column:
     return F.transform(ends, chunk)
 
 
+def _cut(docs: DataFrame, text: Column) -> DataFrame:
+    """`docs` with the array `chunks` of `text`; null where that is null."""
+    lines = docs.withColumn("lines", F.split(text, "\n"))
+    ends = lines.withColumn("ends", chunk_ends(F.col("lines")))
+    return ends.withColumn("chunks", _chunks(F.col("lines"), F.col("ends"))).drop("lines", "ends")
+
+
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Documents without the line chunks that an earlier place already has.
 
@@ -53,34 +60,32 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"),
                         F.xxhash64("text").alias("version"))
-    lines = keyed.withColumn("lines", F.split("text", "\n"))
-    cut = lines.withColumn("ends", chunk_ends(F.col("lines")))
-    parts = cut.withColumn("chunks", _chunks(F.col("lines"), F.col("ends")))
-    each = (parts.select("id", "version", F.explode("chunks").alias("c"))
+    each = (_cut(keyed, F.col("text")).select("id", "version", F.explode("chunks").alias("c"))
             .select("id", "version", "c.*")
             .filter((F.col("n_lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
             .withColumn("digest", F.xxhash64("chunk", "n_lines")))
     place = F.struct("id", "version", "no")
-    repeated = (each.groupBy("digest")
-                .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .filter(F.col("first") != F.col("last")).drop("last"))
-    found = each.join(repeated, "digest")
+    repeated = written(each.groupBy("digest")
+                       .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                       .filter(F.col("first") != F.col("last")).drop("last"),
+                       new_folder(docs.sparkSession, "line_dedup"))
+    found = written(each.join(repeated, "digest"), new_folder(docs.sparkSession, "line_dedup"))
     first = (found.filter(place == F.col("first")).dropDuplicates(["digest"])
              .select("digest", F.col("chunk").alias("held")))
     removed = (found.filter(place != F.col("first")).join(first, "digest")
                .filter(F.col("chunk") == F.col("held"))
                .groupBy("id", "version").agg(F.collect_set("no").alias("removed")))
 
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    result = parts.join(removed, ["id", "version"], "left").withColumn("removed", gone)
+    changed = F.col("removed").isNotNull()
+    parts = _cut(keyed.join(removed, ["id", "version"], "left"), F.when(changed, F.col("text")))
+    gone = F.filter("chunks", lambda c: F.array_contains("removed", c["no"]))
     kept = F.filter("chunks", lambda c: ~F.array_contains("removed", c["no"]))
-    dropped = F.filter("chunks", lambda c: F.array_contains("removed", c["no"]))
-    return result.select(
+    return parts.select(
         "doc_id",
-        F.when(F.size("removed") == 0, F.col("text"))
-        .otherwise(F.array_join(F.transform(kept, lambda c: c["chunk"]), "\n")).alias("text"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.aggregate(dropped, F.lit(0), lambda n, c: n + c["n_lines"]),
+        F.when(changed, F.array_join(F.transform(kept, lambda c: c["chunk"]), "\n"))
+        .otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.aggregate(gone, F.lit(0), lambda n, c: n + c["n_lines"]),
                    F.lit(0)).alias("n_removed_lines"))
 
 
