@@ -20,8 +20,13 @@ from fleetscope.llm.tables import new_folder, written
 from fleetscope.sources.tables import table_path
 from fleetscope.streaming.core import stream_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without the room that RocksDB otherwise reserves for each of
+# its many small stores.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # New bytes that one micro-batch takes at most.
 TRIGGER_BYTES = 1 << 40
 
@@ -66,15 +71,17 @@ def update_groups(spark: SparkSession, source: str, folder: str,
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/groups/batch_id={batch_id}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
     try:
         query = (groups.writeStream.outputMode("update").foreachBatch(store)
                  .option("checkpointLocation", f"{folder}/progress")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     # A group's first place only falls and its size only grows.
     return (spark.read.schema(groups.schema).parquet(f"{folder}/groups")
             .groupBy("digest").agg(F.min("first").alias("first"), F.max("n").alias("n")))
@@ -92,7 +99,7 @@ def find_copies(spark: SparkSession, source: str, folder: str,
     groups = written(update_groups(spark, source, folder, digest, max_files_per_trigger),
                      new_folder(spark, "exact_dedup"))
     rows = _keyed(spark.read.parquet(source).select("doc_id", "text", "_metadata"), digest)
-    hits = rows.join(groups.filter("n > 1"), "digest")
+    hits = written(rows.join(groups.filter("n > 1"), "digest"), new_folder(spark, "exact_dedup"))
     held = (hits.filter(F.col("place") == F.col("first"))
             .select("digest", F.col("full").alias("held")))
     collided = written(hits.filter(F.col("place") != F.col("first")).join(held, "digest")
