@@ -261,8 +261,10 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     """
     spark = docs.sparkSession
     sketches = written(_sketches(docs, how), new_folder(spark, "near_dedup"))
-    same = (sketches.filter("doc_id is not null and n_shingles > 0")
-            .groupBy("set_digest").agg(F.min("doc_id").alias("stands_in")))
+    # Stored, so that the join below can split the rows of a very common text.
+    same = written(sketches.filter("doc_id is not null and n_shingles > 0")
+                   .groupBy("set_digest").agg(F.min("doc_id").alias("stands_in")),
+                   new_folder(spark, "near_dedup"))
     members = sketches.join(same, "set_digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(
             "stands_in", "doc_id")).alias("stands_in"))
