@@ -60,7 +60,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"),
                         F.xxhash64("text").alias("version"))
-    each = (_cut(keyed, F.col("text")).select("id", "version", F.explode("chunks").alias("c"))
+    # The outer form adds no filter on the array, which would cut all texts twice.
+    each = (_cut(keyed, F.col("text")).select("id", "version", F.explode_outer("chunks").alias("c"))
             .select("id", "version", "c.*")
             .filter((F.col("n_lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
             .withColumn("digest", F.xxhash64("chunk", "n_lines")))
@@ -69,7 +70,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
                        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
                        .filter(F.col("first") != F.col("last")).drop("last"),
                        new_folder(docs.sparkSession, "line_dedup"))
-    found = written(each.join(repeated, "digest"), new_folder(docs.sparkSession, "line_dedup"))
+    # Both joined tables grow with the texts, so the plan is the same at any size.
+    found = written(each.join(repeated.hint("merge"), "digest"),
+                    new_folder(docs.sparkSession, "line_dedup"))
     first = (found.filter(place == F.col("first")).dropDuplicates(["digest"])
              .select("digest", F.col("chunk").alias("held")))
     removed = (found.filter(place != F.col("first")).join(first, "digest")
@@ -77,7 +80,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
                .groupBy("id", "version").agg(F.collect_set("no").alias("removed")))
 
     changed = F.col("removed").isNotNull()
-    parts = _cut(keyed.join(removed, ["id", "version"], "left"), F.when(changed, F.col("text")))
+    parts = _cut(keyed.join(removed.hint("merge"), ["id", "version"], "left"),
+                 F.when(changed, F.col("text")))
     gone = F.filter("chunks", lambda c: F.array_contains("removed", c["no"]))
     kept = F.filter("chunks", lambda c: ~F.array_contains("removed", c["no"]))
     return parts.select(
