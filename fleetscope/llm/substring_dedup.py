@@ -165,8 +165,10 @@ def _repeats_in_crowds(packed: DataFrame, window: int) -> DataFrame:
                     names=["digest", "id", "version", "start"])
 
     each = packed.mapInArrow(cut, "digest binary, id long, version long, start int")
-    first = (each.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-             .filter("first != last").select("digest", "first"))
+    # Stored, so that the join can split the rows of a very common window.
+    first = written(each.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .filter("first != last").select("digest", "first"),
+                    new_folder(packed.sparkSession, "substring_dedup"))
     return (each.join(first, "digest").filter("id > first")
             .select("id", "version", "start", F.lit(1).alias("windows")))
 
