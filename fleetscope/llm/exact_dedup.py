@@ -93,8 +93,9 @@ def find_copies(spark: SparkSession, source: str, folder: str,
     """Every row of the document files with the row that stands for its text.
 
     Returns doc_id, keep_id (smallest id with the same text), group_size,
-    kept, text_digest, and the row's place (file, row). Null and empty texts are one group. Of rows that repeat an id and a
-    text, one is kept. Rows without an id come last in a group.
+    kept, text_digest, and the row's place (file, row). Null and empty texts
+    are one group. Of rows that repeat an id and a text, one is kept. Rows
+    without an id come last in a group.
     """
     groups = written(update_groups(spark, source, folder, digest, max_files_per_trigger),
                      new_folder(spark, "exact_dedup"))
@@ -103,8 +104,8 @@ def find_copies(spark: SparkSession, source: str, folder: str,
     held = (hits.filter(F.col("place") == F.col("first"))
             .select("digest", F.col("full").alias("held")))
     collided = written(hits.filter(F.col("place") != F.col("first")).join(held, "digest")
-                       .filter(F.col("full") != F.col("held")).select("digest").distinct(),
-                       new_folder(spark, "exact_dedup"))
+                       .filter(F.col("full") != F.col("held")).select("digest"),
+                       new_folder(spark, "exact_dedup")).distinct()
 
     alike = rows.select("digest", "place").join(groups, "digest").join(
         collided, "digest", "left_anti")
