@@ -19,6 +19,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_instant(text: str) -> Column:
+    """A UTC date and time such as 2026-03-02 00:00:00 as an instant."""
+    return F.to_timestamp(F.lit(f"{text}Z"))
+
+
 def micros(ts) -> Column:
     """Microseconds since the epoch of a timestamp column."""
     return F.unix_micros(_col(ts))

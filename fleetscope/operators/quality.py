@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from fleetscope.functions.values import is_usable
 from fleetscope.operators.joins import join_dimension
 
-# Reject reasons, in the order they are tested; the first that applies wins.
-REJECT_REASONS = ("null_value", "not_finite", "unknown_metric", "below_min", "above_max")
-
 
 def reject_reason(value: Column, known: Column, min_value: Column,
                   max_value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.time import (
     MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, bucket_number, ceil_to, floor_to,
-    micros, seconds_between,
+    micros, seconds_between, utc_instant,
 )
 from fleetscope.functions.values import is_usable
 from fleetscope.operators.scan import prior_max
@@ -107,7 +107,9 @@ def with_rolling_zscore(readings: DataFrame, span_us: int, keys=SERIES,
 
     within = Window.partitionBy(*keys, "_b").orderBy("_t")
     before = within.rangeBetween(Window.unboundedPreceding, -1)
-    after = within.rangeBetween(0, Window.unboundedFollowing)
+    # Read backwards, so that the frame grows instead of being summed anew.
+    after = (Window.partitionBy(*keys, "_b").orderBy(F.col("_t").desc())
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     v = F.col("_v")
     frame = F.when(F.col("_kind") == 2, 0).otherwise(1)
     stats = {"n": lambda w: F.count(v).over(w), "mean": lambda w: F.avg(v).over(w),
@@ -123,18 +125,30 @@ def with_rolling_zscore(readings: DataFrame, span_us: int, keys=SERIES,
         F.count("value").alias("_bn"), F.avg("value").alias("_bmean"),
         (F.var_pop("value") * F.count("value")).alias("_bm2"),
         F.min("value").alias("_blo"), F.max("value").alias("_bhi"))
-    series = Window.partitionBy(*keys)
-    shift = F.percentile_approx("_bmean", 0.5).over(series)
-    centred = per_bucket.withColumn("_shift", shift).withColumn("_d", F.col("_bmean") - F.col("_shift"))
     between = Window.partitionBy(*keys).orderBy("_b").rangeBetween(-(k - 1), -1)
-    n_mid = F.coalesce(F.sum("_bn").over(between), F.lit(0).cast("long"))
-    s1 = F.sum(F.col("_bn") * F.col("_d")).over(between)
-    q = F.sum(F.col("_bm2") + F.col("_bn") * F.col("_d") * F.col("_d")).over(between)
-    middle = centred.select(
-        *keys, "_b", n_mid.alias("_m_n"),
-        F.when(n_mid > 0, F.col("_shift") + s1 / n_mid).alias("_m_mean"),
-        F.when(n_mid > 0, q - s1 * s1 / n_mid).alias("_m_m2"),
+    # At most k - 1 partials, merged pairwise like all other parts: a raw sum
+    # of squares would lose the deviation of a series that shifts its level.
+    partials = F.collect_list(F.struct(
+        F.col("_bn").cast("double").alias("n"), F.col("_bmean").alias("mean"),
+        F.col("_bm2").alias("m2"))).over(between)
+
+    def merge(total, part):
+        n = total["n"] + part["n"]
+        delta = part["mean"] - total["mean"]
+        return F.struct(n.alias("n"), (total["mean"] + delta * part["n"] / n).alias("mean"),
+                        (total["m2"] + part["m2"] + delta * delta * total["n"] * part["n"] / n)
+                        .alias("m2"))
+
+    nothing = F.struct(*[F.lit(0.0).alias(c) for c in ("n", "mean", "m2")])
+    merged = per_bucket.select(
+        *keys, "_b", partials.alias("_partials"),
         F.min("_blo").over(between).alias("_m_lo"), F.max("_bhi").over(between).alias("_m_hi"))
+    merged = merged.withColumn("_m", F.aggregate("_partials", nothing, merge))
+    some = F.col("_m.n") > 0
+    middle = merged.select(
+        *keys, "_b", F.col("_m.n").cast("long").alias("_m_n"),
+        F.when(some, F.col("_m.mean")).alias("_m_mean"),
+        F.when(some, F.col("_m.m2")).alias("_m_m2"), "_m_lo", "_m_hi")
 
     # One row per instant: the start-bucket part from its kind-1 probe, the
     # own-bucket part and the full buckets from its kind-2 probe.
@@ -195,8 +209,8 @@ def resample_last(readings: DataFrame, start: str, end: str, step_us: int,
     grid point that it first serves (partial aggregation), then each such
     row is spread over the grid points up to the next one that has its own.
     """
-    g0 = F.to_timestamp(F.lit(start))
-    g_end = F.to_timestamp(F.lit(end))
+    g0 = utc_instant(start)
+    g_end = utc_instant(end)
     last_us = micros(g_end) - step_us
     usable = readings.filter(is_usable("value") & (micros("ts") <= last_us))
     first_point = F.greatest(ceil_to("ts", step_us), g0)

@@ -48,8 +48,9 @@ GROUP BY 1, 2
 
 
 def clean_readings(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """Accepted readings, one per (device_id, metric, ts)."""
-    return deduplicate(accepted(readings, limits))
+    """Accepted readings, one per (device_id, metric, ts), without payload."""
+    narrow = readings.select("reading_id", "device_id", "metric", "ts", "value", "received_at")
+    return deduplicate(accepted(narrow, limits))
 
 
 def clean_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +79,7 @@ _ACCEPTED_SQL = """
 _KEPT_SQL = f"""
   SELECT * FROM ({_ACCEPTED_SQL}) a
   QUALIFY row_number() OVER (PARTITION BY device_id, metric, ts
-                             ORDER BY reading_id, received_at, payload NULLS LAST, value NULLS LAST) = 1
+                             ORDER BY reading_id, received_at, value NULLS LAST) = 1
 """
 
 CLEAN_DAILY_SUMMARY_SQL = f"""

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = ("BIGINT", "DOUBLE")
+# 0001-01-01 and 9999-12-31 in epoch milliseconds.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -30,6 +32,13 @@ def _typed(v: Column, path: str, spark_type: str, kind: str) -> Column:
     return F.when(ok, F.try_variant_get(v, path, spark_type))
 
 
+def _instant(millis: Column) -> Column:
+    """Epoch milliseconds as an instant; null outside the years 1 to 9999,
+    such as for a time written in nanoseconds."""
+    return F.when(millis.between(*MILLIS_RANGE), F.timestamp_millis(
+        F.greatest(F.least(millis, F.lit(MILLIS_RANGE[1])), F.lit(MILLIS_RANGE[0]))))
+
+
 def unpack_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (readings, quarantine) for a gateway_batches DataFrame.
 
@@ -53,6 +62,6 @@ def unpack_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
         "received_at",
         _typed(e, "$.dev", "bigint", "integer").alias("device_id"),
         _typed(e, "$.m", "string", "string").alias("metric"),
-        F.timestamp_millis(_typed(e, "$.t", "bigint", "integer")).alias("ts"),
+        _instant(_typed(e, "$.t", "bigint", "integer")).alias("ts"),
         _typed(e, "$.v", "double", "number").alias("value"))
     return readings, quarantine

@@ -2,15 +2,13 @@
 
 Writes use dynamic partition overwrite: a run replaces exactly the day
 partitions present in its input and leaves other days alone, so rerunning a
-job never duplicates rows. Tasks write their own files per day without a
-shuffle (each task holds rows of few days, since input arrives in time
-order), and `maxRecordsPerFile` bounds file size.
+job never duplicates rows. Rows are dealt out by partition before the write,
+with large partitions split, so the number of files follows the data's size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope.functions.time import utc_day
@@ -26,7 +24,7 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_by=("day",)) -> None:
     """Write Parquet partitioned by `partition_by`, replacing only the
     partitions present in `df`."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*partition_by).parquet(path))
@@ -42,7 +40,3 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
 def store_by_day(df: DataFrame, path: str) -> None:
     """Write readings partitioned by the UTC day of ts."""
     write_partitioned(with_day(df), path)
-
-
-def columns_of(schema: T.StructType) -> list:
-    return [F.col(f.name) for f in schema.fields]

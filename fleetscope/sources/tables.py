@@ -13,6 +13,7 @@ cast or padded with nulls.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -84,6 +84,11 @@ def _arrow_kind(spark_type: T.DataType) -> str:
     return kinds.get(type(spark_type), spark_type.simpleString())
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop path as PyArrow names it: s3a:// and s3n:// are its s3://."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Compare every file footer with the schema; footers are read by tasks."""
     files = spark.read.parquet(path).inputFiles()
@@ -92,7 +97,6 @@ def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None
     expected = [(f.name, _arrow_kind(f.dataType)) for f in schema.fields]
 
     def mismatches(batches):
-        # Self-contained so that executors need only pandas and pyarrow.
         import pandas as pd
         import pyarrow as pa
         import pyarrow.fs as pafs
@@ -110,7 +114,7 @@ def _check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None
         for pdf in batches:
             bad = []
             for uri in pdf["path"]:
-                fs, rel = pafs.FileSystem.from_uri(uri)
+                fs, rel = pafs.FileSystem.from_uri(arrow_uri(uri))
                 meta = pq.read_metadata(rel, filesystem=fs)
                 got = meta.schema.to_arrow_schema()
                 physical = {meta.schema.column(i).path: meta.schema.column(i).physical_type
@@ -139,16 +143,17 @@ def _check_text(spark: SparkSession, path: str, schema: T.StructType, fmt: str)
                         F.explode(F.json_object_keys("value")).alias("key"))
                 .filter(~F.col("key").isin(names)))
         bad = keys.select("path", F.concat(F.lit("unknown column "), "key").alias("why")).take(1)
+        bad = bad or _mistyped_json(spark.read.text(path), schema)
         if not bad:
             probe = (spark.read.schema(probe_schema).options(**TEXT_OPTIONS)
                      .option("mode", "PERMISSIVE")
                      .option("columnNameOfCorruptRecord", _CORRUPT).json(path))
             bad = _corrupt_files(probe)
     else:
-        header = (spark.read.options(**CSV_OPTIONS).csv(path).columns)
-        if header != names:
+        landed = spark.read.options(**CSV_OPTIONS).csv(path)
+        if landed.columns != names:
             raise SchemaMismatchError(
-                f"CSV files under {path} have columns {header}, declared {names}")
+                f"file {landed.inputFiles()[0]} has columns {landed.columns}, declared {names}")
         probe = (spark.read.schema(probe_schema).options(**CSV_OPTIONS)
                  .option("enforceSchema", "false").option("mode", "PERMISSIVE")
                  .option("columnNameOfCorruptRecord", _CORRUPT).csv(path))
@@ -159,6 +164,31 @@ def _check_text(spark: SparkSession, path: str, schema: T.StructType, fmt: str)
             f"{schema.simpleString()}: {bad[0]['why']}")
 
 
+def _mistyped_json(lines: DataFrame, schema: T.StructType):
+    """A file with a value of another JSON type than its column's, or without
+    one of the columns in any line. Doubles may be the strings NaN and
+    Infinity, as JSON has no number for them."""
+    parsed = lines.select(F.col("_metadata.file_path").alias("path"),
+                          F.try_parse_json("value").alias("v"))
+    wrong, missing = [], []
+    for f in schema.fields:
+        value = F.try_variant_get("v", f"$.{f.name}", "variant")
+        kind = F.schema_of_variant(value)
+        if isinstance(f.dataType, T.LongType):
+            ok = kind == "BIGINT"
+        elif isinstance(f.dataType, T.DoubleType):
+            ok = (kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+                  | F.try_variant_get(value, "$", "string").isin("NaN", "Infinity", "-Infinity"))
+        else:
+            ok = kind == "STRING"
+        wrong.append(F.when((kind != "VOID") & ~ok,
+                            F.concat(F.lit(f"column {f.name} holds "), kind)))
+        missing.append(F.when(F.count(kind) == 0, F.lit(f"no column {f.name}")))
+    bad = parsed.select("path", F.coalesce(*wrong).alias("why")).filter("why is not null").take(1)
+    return bad or (parsed.groupBy("path").agg(F.coalesce(*missing).alias("why"))
+                   .filter("why is not null").take(1))
+
+
 def _corrupt_files(probe: DataFrame):
     # Every declared column is kept in the output: the parser then converts
     # all of them (pruned columns are not checked), and Spark does not allow

@@ -21,24 +21,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetscope.functions.time import (
     MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_to, micros,
 )
-from fleetscope.operators.joins import join_dimension
 from fleetscope.operators.scan import prior_max
 from fleetscope.session import list_dir_names, path_is_file
 from fleetscope.sources.schemas import READINGS
-from fleetscope.sources.store import write_partitioned
+from fleetscope.sources.store import read_partitioned, write_partitioned
 
 LATENESS_US = 10 * MICROS_PER_MINUTE
 ARRIVAL_ORDER = ("received_at", "reading_id")
 
-SEEN = T.StructType([T.StructField("reading_id", T.LongType()),
-                     T.StructField("ts", T.TimestampType())])
+# New bytes that one micro-batch takes at most.
+TRIGGER_BYTES = 256 << 30
+# Ids seen are stored by ranges of this many; ids rise roughly with arrival,
+# so a batch touches few ranges.
+SEEN_RANGE = 1 << 24
+SEEN = T.StructType([T.StructField("reading_id", T.LongType())])
+SEEN_PARTITIONS = (T.StructField("id_range", T.LongType()), T.StructField("batch_id", T.LongType()))
 MAX_TS = T.StructType([T.StructField("max_ts_us", T.LongType())])
 
 
@@ -55,13 +60,19 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def bounded(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    """Bound each micro-batch, by files if a number is given, else by bytes,
+    so that a long backlog is not taken in at once."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", TRIGGER_BYTES)
+
+
 def readings_stream(spark: SparkSession, source: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings landed under `source` as a stream, with the declared schema."""
     reader = spark.readStream.schema(READINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(spark, source))
+    return bounded(reader, max_files_per_trigger).parquet(stream_path(spark, source))
 
 
 def run_available(stream: DataFrame, checkpoint: str,
@@ -121,33 +132,43 @@ def with_watermark(batch: DataFrame, prior_max_us: int | None) -> DataFrame:
                         & (micros("ts") < F.col("_g_us") - LATENESS_US)))
 
 
+def _id_range() -> Column:
+    return F.floor(F.col("reading_id") / SEEN_RANGE).cast("long")
+
+
+def load_seen(spark: SparkSession, checkpoint: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Ids of earlier batches, in the id ranges that this batch touches."""
+    root = _state_root(checkpoint, "seen")
+    if not list_dir_names(spark, root):
+        return spark.createDataFrame([], SEEN)
+    span = batch.agg(F.min(_id_range()), F.max(_id_range())).first()
+    return (read_partitioned(spark, root, SEEN, SEEN_PARTITIONS)
+            .filter(F.col("id_range").between(span[0], span[1]) & (F.col("batch_id") < batch_id))
+            .select("reading_id"))
+
+
+def save_seen(batch: DataFrame, seen: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Add the batch's new ids, late ones included, to those seen."""
+    new = batch.select("reading_id").distinct().join(seen, "reading_id", "left_anti")
+    write_partitioned(new.select("reading_id", _id_range().alias("id_range"),
+                                 F.lit(batch_id).cast("long").alias("batch_id")),
+                      _state_root(checkpoint, "seen"), ("id_range", "batch_id"))
+
+
 def with_redelivery(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Add `redelivered`: the reading_id arrived earlier in the stream.
 
-    Earlier batches are covered by the `seen` state (ids whose ts is not yet
-    below the watermark; an older id can only come back late, because a
-    redelivery repeats the ts of its first delivery). Within the batch the
-    first arrival of an id wins.
+    `seen` holds the ids of all earlier batches, whatever their ts and even if
+    they were late. Within the batch the first arrival of an id wins.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("reading_id").orderBy(*ARRIVAL_ORDER)
-    marked = join_dimension(batch, seen.select("reading_id", F.lit(True).alias("_seen"))
-                            .dropDuplicates(["reading_id"]), on="reading_id")
+    w = Window.partitionBy("reading_id").orderBy(
+        *ARRIVAL_ORDER, "ts", "device_id", "metric", F.col("value").asc_nulls_last())
+    marked = batch.join(seen.select("reading_id", F.lit(True).alias("_seen")), "reading_id", "left")
     return (marked.withColumn("redelivered", F.coalesce("_seen", F.lit(False))
                               | (F.row_number().over(w) > 1))
             .drop("_seen"))
 
 
-def next_seen(seen: DataFrame, batch: DataFrame, max_us: int | None) -> DataFrame:
-    """Ids to remember after this batch: those whose ts can still be on time."""
-    both = seen.select("reading_id", "ts").unionByName(batch.select("reading_id", "ts"))
-    if max_us is None:
-        return both.dropDuplicates(["reading_id"])
-    return (both.filter(micros("ts") >= F.lit(max_us - LATENESS_US))
-            .dropDuplicates(["reading_id"]))
-
-
 def batch_max_us(batch: DataFrame, prior_max_us: int | None) -> int | None:
     row = batch.agg(F.max(micros("ts")).alias("m")).first()
     vals = [v for v in (row["m"], prior_max_us) if v is not None]

@@ -1,12 +1,8 @@
 """Streaming unpacking of gateway batches into the clean-and-store tables.
 
-Batches are read as a stream and each batch_id is kept once with Spark's
-`dropDuplicatesWithinWatermark` on the arrival time. Copies of a batch
-repeat its received_at, so the watermark delay only has to cover how far
-arrival order can be out of order; Spark keeps the ids in the state store
-under the checkpoint and forgets them once the watermark passes. A batch
-whose received_at is more than the delay older than the newest arrival of
-an earlier micro-batch is dropped by Spark as late.
+Batches are read as a stream and each batch_id is kept once. Spark keeps the
+ids in the state store under the checkpoint and never forgets one, so a batch
+is taken in however late it lands, and a copy is recognised whenever it comes.
 
 Each micro-batch unpacks its batches into readings, gives every reading a
 reject reason (no device, no time, or the reading rules) and writes accepted
@@ -28,10 +24,7 @@ from fleetscope.sources.gateway import unpack_batches
 from fleetscope.sources.schemas import GATEWAY_BATCHES
 from fleetscope.sources.store import read_partitioned, with_day, write_partitioned
 from fleetscope.sources.tables import table_path
-from fleetscope.streaming.core import run_available, stream_path
-
-# How far out of arrival order a repeated batch may land and still be known.
-REPEAT_DELAY = "1 day"
+from fleetscope.streaming.core import bounded, run_available, stream_path
 
 GATEWAY_READINGS = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -80,11 +73,8 @@ def gateway_batches_stream(spark: SparkSession, source: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Gateway batches landed under `source`, each batch_id once."""
     reader = spark.readStream.schema(GATEWAY_BATCHES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(stream_path(spark, source))
-            .withWatermark("received_at", REPEAT_DELAY)
-            .dropDuplicatesWithinWatermark(["batch_id"]))
+    return (bounded(reader, max_files_per_trigger).parquet(stream_path(spark, source))
+            .dropDuplicates(["batch_id"]))
 
 
 def read_gateway_stored(spark: SparkSession, out: str) -> DataFrame:

@@ -19,8 +19,8 @@ from fleetscope.sources.schemas import READINGS
 from fleetscope.sources.store import read_partitioned, with_day, write_partitioned
 from fleetscope.sources.tables import table_path
 from fleetscope.streaming.core import (
-    ARRIVAL_ORDER, LATENESS_US, SEEN, arrival_buckets, batch_max_us, load_max_ts,
-    load_state, next_seen, readings_stream, run_available, save_max_ts, save_state,
+    ARRIVAL_ORDER, LATENESS_US, arrival_buckets, batch_max_us, load_max_ts, load_seen,
+    load_state, readings_stream, run_available, save_max_ts, save_seen, save_state,
     with_redelivery, with_watermark,
 )
 
@@ -36,7 +36,7 @@ def _folders(spark: SparkSession, job: str, key: str, folder: str | None):
 def _on_time_first_arrivals(spark, batch, checkpoint, batch_id):
     """Flag late and redelivered rows of a batch; save the arrival state."""
     prior = load_max_ts(spark, checkpoint, batch_id)
-    seen = load_state(spark, checkpoint, "seen", SEEN, batch_id)
+    seen = load_seen(spark, checkpoint, batch, batch_id)
     flagged = with_redelivery(with_watermark(batch, prior), seen)
     new_max = batch_max_us(batch, prior)
     return flagged, seen, new_max
@@ -57,7 +57,7 @@ def ingest_stream_handler(spark: SparkSession, limits: DataFrame, out: str,
         write_partitioned(with_day(checked.filter(F.col("reject_reason").isNotNull())
                                    .select(*READINGS.fieldNames(), "reject_reason", tag)),
                           f"{out}/quarantine", ("day", "batch_id"))
-        save_state(next_seen(seen, batch, new_max), checkpoint, "seen", batch_id)
+        save_seen(batch, seen, checkpoint, batch_id)
         save_max_ts(spark, checkpoint, batch_id, new_max)
         checked.unpersist()
         batch.unpersist()
@@ -110,7 +110,7 @@ def downsample_stream_handler(spark: SparkSession, out: str, checkpoint: str):
         partial = downsample(kept, ["device_id", "metric"], MICROS_PER_HOUR)
         write_partitioned(partial.withColumn("batch_id", F.lit(batch_id).cast("long")),
                           f"{out}/partials", ("batch_id",))
-        save_state(next_seen(seen, batch, new_max), checkpoint, "seen", batch_id)
+        save_seen(batch, seen, checkpoint, batch_id)
         save_max_ts(spark, checkpoint, batch_id, new_max)
         batch.unpersist()
     return handle
@@ -226,7 +226,8 @@ _ARRIVAL_SQL = """
   SELECT *,
     max(ts) OVER (ORDER BY received_at, reading_id
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS g,
-    row_number() OVER (PARTITION BY reading_id ORDER BY received_at) > 1 AS redelivered
+    row_number() OVER (PARTITION BY reading_id
+                      ORDER BY received_at, ts, device_id, metric, value NULLS LAST) > 1 AS redelivered
   FROM readings
 """
 
