@@ -44,7 +44,11 @@ def ceil_to(ts, width_us: int) -> Column:
 
 def bucket_number(ts, width_us: int) -> Column:
     """Index of the UTC bucket holding `ts` (floor division of microseconds)."""
-    us = micros(ts)
+    return micros_bucket(micros(ts), width_us)
+
+
+def micros_bucket(us: Column, width_us: int) -> Column:
+    """Floor division of microseconds, exact for any instant."""
     return ((us - F.pmod(us, F.lit(width_us))) / F.lit(width_us)).cast("long")
 
 

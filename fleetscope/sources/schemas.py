@@ -64,6 +64,14 @@ GATEWAY_BATCHES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+PROBE_SAMPLES = T.StructType([
+    T.StructField("sample_id", T.LongType()),
+    T.StructField("device_id", T.LongType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 # Table name -> declared schema, for readers that take a table folder.
 TABLES = {
     "readings": READINGS,
@@ -72,4 +80,5 @@ TABLES = {
     "metric_limits": METRIC_LIMITS,
     "heartbeats": HEARTBEATS,
     "gateway_batches": GATEWAY_BATCHES,
+    "probe_samples": PROBE_SAMPLES,
 }

@@ -13,7 +13,7 @@ import os
 import duckdb
 
 TABLE_NAMES = ("readings", "devices", "sites", "metric_limits", "heartbeats",
-               "gateway_batches")
+               "gateway_batches", "probe_samples")
 
 
 def duck_rows(tables: str, sql: str):
