@@ -56,6 +56,17 @@ def test_groups_equal_brute_force(spark, block_shingles):
     assert got == brute_force(rows, 4)
 
 
+def test_short_copies_of_a_passage_that_many_longer_documents_quote(spark):
+    passage = " ".join(f"p{i}" for i in range(20))
+    n = 3_000
+    docs = spark.range(n + 6).selectExpr("id as doc_id", f"""concat_ws(' ', '{passage}', transform(
+        sequence(1, if(id < {n}, 25, 1)), i -> concat(id, 'w', i))) as text""")
+    how = Similarity(related=0.7)
+    grouped = near_duplicates(docs, how).filter("doc_id != component_id")
+    assert sorted((r["doc_id"], r["component_id"]) for r in grouped.collect()) == [
+        (n + i, n) for i in range(1, 6)]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"),
                                   (2, "A b c d e f")], "doc_id long, text string")
