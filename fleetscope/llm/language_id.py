@@ -9,8 +9,11 @@ read the relative frequencies of hashed character sequences of a whole text.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -113,25 +116,39 @@ def _squashed(margin: float) -> float:
     return float(1 / (1 + np.exp(-2 * np.clip(margin, -20, 20))))
 
 
+def hash_bound(wanted: int, n: int) -> int:
+    """The 64-bit hash that `wanted` of `n` evenly spread ones, and a few more
+    so that chance does not leave too few, do not exceed."""
+    share = min(1.0, (wanted + 8 * wanted ** 0.5) / n)
+    return min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   order: str = "doc_id") -> LanguageModel:
     """Fit a model to texts of known language.
 
-    TRAINING_TEXTS texts of each language are used at most, chosen by a hash
-    of `order`, and the first TRAINING_CHARS characters of each.
+    TRAINING_TEXTS texts of each language are used at most, those with the
+    smallest hashes, and the first TRAINING_CHARS characters of each. Rows
+    that repeat an id and its text count once.
     """
     known = (labelled.filter(F.col(lang).isNotNull())
-             .select(F.col(lang).alias("lang"), F.xxhash64(order).alias("h"),
+             .select(F.col(lang).alias("lang"), F.col(order).alias("order"),
                      F.substring(text, 1, TRAINING_CHARS).alias("t"))
-             .filter(F.col("t").rlike(r"\p{L}")))
-    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
-    if not languages:
+             .filter(F.col("t").rlike(r"\p{L}"))
+             .select("lang", F.xxhash64("order", "t").alias("h"), "t"))
+    counts = {r["lang"]: r["n"] for r in
+              known.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    if not counts:
         raise ValueError("no text has a language")
-    vectors = {}
-    for language in languages:
-        rows = (known.filter(F.col("lang") == language)
-                .orderBy("h", "t").limit(TRAINING_TEXTS).collect())
-        vectors[language] = np.array([frequencies(r["t"]) for r in rows])
+    # Hashes are spread evenly, so a bound on them picks a sample of known size
+    # inside the scan: what reaches the driver does not grow with the corpus.
+    chosen = reduce(or_, [(F.col("lang") == k) & (F.col("h") <= hash_bound(TRAINING_TEXTS, n))
+                          for k, n in counts.items()])
+    texts = defaultdict(list)
+    for r in sorted(known.filter(chosen).distinct().collect(), key=lambda r: (r["h"], r["t"])):
+        texts[r["lang"]].append(r["t"])
+    vectors = {k: np.array([frequencies(t) for t in texts[k][:TRAINING_TEXTS]])
+               for k in sorted(texts)}
     families = families_of({k: v.mean(0) for k, v in vectors.items()})
     x = np.concatenate([vectors[k] for f in families for k in f])
     family = np.repeat(np.arange(len(families)), [sum(len(vectors[k]) for k in f) for f in families])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from fleetscope.llm.language_id import document_languages, fit_languages, identify_languages
+from fleetscope.llm.language_id import (
+    document_languages, fit_languages, hash_bound, identify_languages,
+)
 from fleetscope.llm.quality import (
     document_quality, fit_quality, labelled_quality_model, score_quality,
 )
@@ -46,6 +48,21 @@ def test_odd_texts_get_defined_results(spark, tables_mid):
     assert score_quality(docs.limit(0), model).count() == 0
 
 
+def test_a_row_repeated_very_often_hides_no_language(spark):
+    rows = spark.range(4_000).selectExpr(
+        "if(id < 3000, 1, id) as doc_id", "if(id < 3000, 'aa', 'bb') as lang",
+        "if(id < 3000, 'lorem ipsum dolor', concat('zwei drei ', id)) as text")
+    model = fit_languages(rows)
+    assert model.predict("ipsum lorem")[0] == "aa"
+    assert model.predict("drei zwei")[0] == "bb"
+
+
+@pytest.mark.parametrize("n", [10, 400, 1_000, 10 ** 12])
+def test_hash_bound_leaves_enough_rows(n):
+    expected = (hash_bound(300, n) + 2 ** 63) / 2 ** 64 * n
+    assert min(n, 400) <= round(expected) <= min(n, 450)
+
+
 def test_too_few_labels_are_refused(spark):
     few = spark.createDataFrame([(1, "a b", 1)], "doc_id long, text string, quality int")
     with pytest.raises(ValueError):
