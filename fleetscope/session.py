@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, AQE for runtime re-planning
@@ -39,18 +41,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def job_folder(spark: SparkSession, job: str, key: str) -> str:
-    """Folder for a job's written tables and checkpoints.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for everything that jobs store, visible to all executors.
 
-    It lies under the session's checkpoint folder (the shared location the
-    cluster names), else under the warehouse folder, and is keyed by the
-    job's input so that runs over different inputs never share state.
+    It lies under the session's checkpoint folder, else under the warehouse
+    folder. On a cluster, a warehouse on the machine's own disk is refused:
+    each executor would write to a disk that the others cannot read.
     """
-    import hashlib
+    root = checkpoint_root(spark)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/fleetscope"
 
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+def job_folder(spark: SparkSession, job: str, key: str) -> str:
+    """Folder for a job's written tables and checkpoints, keyed by the job's
+    input so that runs over different inputs never share state."""
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    return f"{root.rstrip('/')}/fleetscope/{job}/{digest}"
+    return f"{shared_folder(spark)}/{job}/{digest}"
 
 
 def path_is_file(spark: SparkSession, path: str) -> bool:
