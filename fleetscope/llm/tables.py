@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.session import checkpoint_root
+from fleetscope.session import shared_folder
 from fleetscope.sources.tables import table_path
 
 # Texts are handed to Python functions in slices of about this many
@@ -27,8 +27,7 @@ def load_text_table(spark: SparkSession, tables: str, name: str = "documents") -
 
 def new_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`, under the shared checkpoint folder."""
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/fleetscope/{job}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def written(df: DataFrame, folder: str) -> DataFrame:
