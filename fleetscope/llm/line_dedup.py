@@ -1,10 +1,10 @@
 """Removal of multi-line passages that repeat across documents.
 
-Each document is cut into chunks of lines at content-defined places: a chunk
-ends where the hash over the last lines' hashes is a multiple of the mean
-chunk length. Inserting lines before a passage therefore does not shift the
-cuts inside it. Chunks of two lines or more that occurred before, in document
-order, are removed once their full text equals that of the first occurrence.
+Every run of a few neighbouring lines is looked up by its hash among all
+places of all documents. A passage is found wherever it starts and however
+short it is, because each run of lines inside it repeats by itself; the text
+around it plays no part. Runs that occurred before, in document order, are
+removed once their full text equals that of the first occurrence.
 """
 
 from __future__ import annotations
@@ -14,85 +14,99 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.tables import load_text_table, new_folder, written
 
-# Lines that decide about a cut after the last of them.
-WINDOW_LINES = 2
-MEAN_LINES = 2
+# Lines of the shortest passage that is removed.
 MIN_LINES = 2
 
 
-def chunk_ends(lines: Column, window: int = WINDOW_LINES, mean: int = MEAN_LINES) -> Column:
-    """1-based numbers of the lines that end a chunk."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+def line_runs(lines: Column, length: int = MIN_LINES) -> Column:
+    """Array of (no, digest): each run of `length` neighbouring lines by the
+    1-based number of its first line. Runs of blank lines only are left out."""
+    hashed = F.transform(lines, lambda line: F.struct(
+        F.xxhash64(line).alias("h"), line.rlike(r"\S").alias("filled")))
 
-    def ends(h: Column) -> Column:
-        def is_end(i: Column) -> Column:
-            rolling = F.xxhash64(*[F.get(h, i - 1 - k) for k in range(window)])
-            return (i == F.size(h)) | ((i >= window) & (F.pmod(rolling, F.lit(mean)) == 0))
-        return F.filter(F.sequence(F.lit(1), F.size(h)), is_end)
+    def runs(h: Column) -> Column:
+        def run(_: Column, i: Column) -> Column:
+            own = [F.get(h, i + k) for k in range(length)]
+            filled = F.greatest(*[line["filled"] for line in own], F.lit(False))
+            return F.struct((i + 1).alias("no"), F.when(
+                (i + length <= F.size(h)) & filled,
+                F.xxhash64(*[line["h"] for line in own])).alias("digest"))
+        return F.filter(F.transform(h, run), lambda r: r["digest"].isNotNull())
 
     # A one-element array binds the hashes, so that they are computed once.
-    return F.flatten(F.transform(F.array(hashes), ends))
-
-
-def _chunks(lines: Column, ends: Column) -> Column:
-    """Array of (no, n_lines, chunk): the lines between one end and the next."""
-    def chunk(end: Column, i: Column) -> Column:
-        start = F.when(i == 0, 0).otherwise(F.get(ends, i - 1))
-        return F.struct(i.alias("no"), (end - start).alias("n_lines"),
-                        F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("chunk"))
-    return F.transform(ends, chunk)
-
-
-def _cut(docs: DataFrame, text: Column) -> DataFrame:
-    """`docs` with the array `chunks` of `text`; null where that is null."""
-    lines = docs.withColumn("lines", F.split(text, "\n"))
-    ends = lines.withColumn("ends", chunk_ends(F.col("lines")))
-    return ends.withColumn("chunks", _chunks(F.col("lines"), F.col("ends"))).drop("lines", "ends")
+    return F.flatten(F.transform(F.array(hashed), runs))
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Documents without the line chunks that an earlier place already has.
+    """Documents without the passages of `min_lines` lines or more that an
+    earlier place already has.
 
     `docs` has doc_id and text. Returns doc_id, text, n_lines, n_removed_lines.
-    Places are ordered by doc_id, nulls first, and position. A null text stays
-    null with 0 lines. Rows that repeat an id and its text count as one
-    document and stay equal. Chunks of blank lines only are left alone.
+    Places are ordered by doc_id, nulls first, and position; a place that
+    overlaps the first one is no repeat of it. Every different line stays where
+    it occurs first. A null text stays null with 0 lines. Rows that repeat an
+    id and its text count as one document and stay equal. Passages of blank
+    lines only are left alone.
     """
+    def folder() -> str:
+        return new_folder(docs.sparkSession, "line_dedup")
+
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-2 ** 63)).alias("id"),
                         F.xxhash64("text").alias("version"))
-    # The outer form adds no filter on the array, which would cut all texts twice.
-    each = (_cut(keyed, F.col("text")).select("id", "version", F.explode_outer("chunks").alias("c"))
-            .select("id", "version", "c.*")
-            .filter((F.col("n_lines") >= min_lines) & F.col("chunk").rlike(r"\S"))
-            .withColumn("digest", F.xxhash64("chunk", "n_lines")))
+    # The outer form adds no filter on the array, which would hash all texts twice.
+    each = (keyed.select("id", "version", F.explode_outer(
+                line_runs(F.split("text", "\n"), min_lines)).alias("r"))
+            .select("id", "version", "r.*").filter(F.col("digest").isNotNull()))
     place = F.struct("id", "version", "no")
     repeated = written(each.groupBy("digest")
                        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                       .filter(F.col("first") != F.col("last")).drop("last"),
-                       new_folder(docs.sparkSession, "line_dedup"))
+                       .filter(F.col("first") != F.col("last")).drop("last"), folder())
+    is_first = place == F.col("first")
+    apart = ((F.col("id") != F.col("first.id")) | (F.col("version") != F.col("first.version"))
+             | (F.col("no") >= F.col("first.no") + min_lines))
     # Both joined tables grow with the texts, so the plan is the same at any size.
-    found = written(each.join(repeated.hint("merge"), "digest"),
-                    new_folder(docs.sparkSession, "line_dedup"))
-    first = (found.filter(place == F.col("first")).dropDuplicates(["digest"])
-             .select("digest", F.col("chunk").alias("held")))
-    removed = (found.filter(place != F.col("first")).join(first, "digest")
-               .filter(F.col("chunk") == F.col("held"))
-               .groupBy("id", "version").agg(F.collect_set("no").alias("removed")))
-
-    changed = F.col("removed").isNotNull()
-    parts = _cut(keyed.join(removed.hint("merge"), ["id", "version"], "left"),
-                 F.when(changed, F.col("text")))
-    gone = F.filter("chunks", lambda c: F.array_contains("removed", c["no"]))
-    kept = F.filter("chunks", lambda c: ~F.array_contains("removed", c["no"]))
-    return parts.select(
-        "doc_id",
-        F.when(changed, F.array_join(F.transform(kept, lambda c: c["chunk"]), "\n"))
-        .otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.aggregate(gone, F.lit(0), lambda n, c: n + c["n_lines"]),
-                   F.lit(0)).alias("n_removed_lines"))
+    found = (each.join(repeated.hint("merge"), "digest").filter(is_first | apart)
+             .groupBy("id", "version")
+             .agg(F.collect_set(F.struct("no", "digest", is_first.alias("is_first"))).alias("runs")))
+    marked = written(keyed.join(found.hint("merge"), ["id", "version"], "left"), folder())
+
+    # Runs whose hash is that of a different text: next to none, so the table
+    # of documents that hold one stays small.
+    lines = F.split("text", "\n")
+    texts = (marked.filter(F.col("runs").isNotNull())
+             .select("id", "version", F.explode(_let(lines, lambda t: F.transform(
+                 "runs", lambda r: r.withField("run", F.array_join(
+                     F.slice(t, r["no"], min_lines), "\n"))))).alias("r"))
+             .select("id", "version", "r.*"))
+    held = (texts.filter("is_first").dropDuplicates(["digest"])
+            .select("digest", F.col("run").alias("held")))
+    different = written(texts.filter("not is_first").join(held, "digest")
+                        .filter(F.col("run") != F.col("held"))
+                        .groupBy("id", "version").agg(F.collect_set("no").alias("different")),
+                        folder())
+
+    starts = F.array_except(
+        F.transform(F.filter("runs", lambda r: ~r["is_first"]), lambda r: r["no"]),
+        F.coalesce("different", F.array().cast("array<int>")))
+    gone = F.flatten(F.transform(starts, lambda no: F.sequence(no, no + (min_lines - 1))))
+    n_lines = F.coalesce(F.array_size(lines), F.lit(0))
+    kept = F.when(F.size(starts) > 0, F.array_except(F.sequence(F.lit(1), n_lines), gone))
+    return (marked.join(different, ["id", "version"], "left")
+            .select("doc_id", "text", n_lines.alias("n_lines"), kept.alias("kept"))
+            .select("doc_id",
+                    F.when(F.col("kept").isNull(), F.col("text")).otherwise(
+                        _let(lines, lambda t: F.array_join(F.transform(
+                            "kept", lambda no: F.get(t, no - 1)), "\n"))).alias("text"),
+                    "n_lines",
+                    F.coalesce(F.col("n_lines") - F.array_size("kept"), F.lit(0))
+                    .alias("n_removed_lines")))
+
+
+def _let(value: Column, use) -> Column:
+    """`use(value)` with `value` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def documents_without_repeated_chunks(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents, without multi-line chunks that an earlier one has."""
+    """All documents, without multi-line passages that an earlier one has."""
     return remove_repeated_chunks(load_text_table(spark, tables))

@@ -1,4 +1,4 @@
-"""Exact copies and repeated line chunks against brute force on small rows."""
+"""Exact copies and repeated passages of lines against brute force on small rows."""
 
 from __future__ import annotations
 
@@ -79,7 +79,40 @@ def test_a_shared_passage_stays_once_wherever_it_starts(spark):
         left = got[d]["text"].split("\n")
         assert left[:d + 1] == own[d] and left[-1] == f"end {d}"
         assert len(left) + got[d]["n_removed_lines"] == got[d]["n_lines"] == d + 32
-        assert sum(line in passage for line in left) <= 12
+        assert not set(left) & set(passage)
     assert got[90]["text"] is None and got[90]["n_lines"] == 0
     assert [got[d]["text"] for d in (91, 92, 93, 94)] == ["", "\n\n\n\n", "\n\n\n\n", "one\nline"]
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
+
+
+def without_repeated_passages(texts, least=2):
+    """Brute force: every passage of every length, compared with all before it."""
+    docs = [t.split("\n") for t in texts]
+    out = []
+    for d, lines in enumerate(docs):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + least, len(lines) + 1):
+                before = [(e, s) for e in range(d + 1) for s in range(len(docs[e]) - (b - a) + 1)
+                          if e < d or s + b - a <= a]
+                if any(docs[e][s:s + b - a] == lines[a:b] for e, s in before):
+                    gone |= set(range(a, b))
+        out.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return out
+
+
+def test_short_passages_equal_brute_force(spark):
+    rng = random.Random(5)
+    # Made-up lines: passages of two to four lines, quoted between own lines.
+    passages = [[f"passage {p} line {i}" for i in range(2 + p % 3)] for p in range(12)]
+    texts = []
+    for d in range(40):
+        parts = [[f"own {d} {k}"] * rng.choice([1, 1, 1, 5]) + rng.choice(passages)
+                 for k in range(rng.randrange(4))]
+        texts.append("\n".join(sum(parts, []) + [f"end {d % 7}"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for least in (2, 3):
+        got = {r["doc_id"]: r for r in remove_repeated_chunks(docs, least).collect()}
+        expected = without_repeated_passages(texts, least)
+        assert [got[d]["text"] for d in range(40)] == expected
+        assert sum(r["n_removed_lines"] for r in got.values()) > 20
