@@ -27,8 +27,6 @@ HASH_BITS = 14
 # Training texts of each language at most, and characters taken of each.
 TRAINING_TEXTS = 300
 TRAINING_CHARS = 4_000
-# Languages whose mean profiles are at least this similar (cosine) are related.
-RELATED_FROM = 0.5
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -71,13 +69,19 @@ def linear_svm(x: np.ndarray, y: np.ndarray, c: float = 10.0, rounds: int = 30)
 
 
 def families_of(means: dict[str, np.ndarray]) -> list[list[str]]:
-    """Group languages: each joins the families that hold a related one."""
-    families: list[list[str]] = []
-    for language in sorted(means):
-        near = [f for f in families if any(
-            means[language] @ means[o] / np.linalg.norm(means[language])
-            / np.linalg.norm(means[o]) >= RELATED_FROM for o in f)]
-        families = [f for f in families if f not in near] + [sum(near, []) + [language]]
+    """Group languages by their mean profiles: the two families that are most
+    similar on average (cosine) become one, until there are about as many
+    families as languages in each. The closest languages thus share a family,
+    however far apart all of them are."""
+    families = [[language] for language in sorted(means)]
+    centres = [means[f[0]] / np.linalg.norm(means[f[0]]) for f in families]
+    while len(families) > max(1, round(len(means) ** 0.5)):
+        similar = np.array(centres) @ np.array(centres).T
+        np.fill_diagonal(similar, -1)
+        a, b = sorted(int(i) for i in np.unravel_index(np.argmax(similar), similar.shape))
+        one, other = len(families[a]), len(families[b])
+        centres[a] = (centres[a] * one + centres.pop(b) * other) / (one + other)
+        families[a] = families[a] + families.pop(b)
     return families
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetscope.llm.language_id import (
-    document_languages, fit_languages, hash_bound, identify_languages,
+    LanguageModel, document_languages, fit_languages, hash_bound, identify_languages,
 )
 from fleetscope.llm.quality import (
     document_quality, fit_quality, labelled_quality_model, score_quality,
@@ -22,6 +22,23 @@ def test_held_out_languages(spark, tables_mid):
     assert len(held) > 100 and sum(held) / len(held) >= 0.97
 
 
+def test_close_languages_are_told_apart_by_their_pair(spark, tables_mid):
+    docs = load_text_table(spark, tables_mid).filter("lang is not null and length(text) > 200")
+    model = fit_languages(docs.filter("doc_id % 5 != 0"))
+    assert len(model.families) > 1 and model.pair_weights
+    held = docs.filter("doc_id % 5 = 0").select("lang", "text").collect()
+    swapped = LanguageModel(model.families, model.family_weights,
+                            {pair: -w for pair, w in model.pair_weights.items()})
+    for a, b in model.pair_weights:
+        texts = [r for r in held if r["lang"] in (a, b)]
+        assert {r["lang"] for r in texts} == {a, b}
+        right = [model.predict(r["text"])[0] == r["lang"] for r in texts]
+        assert sum(right) / len(right) >= 0.97
+        # The opposite weights give other languages: the pair decides.
+        wrong = [swapped.predict(r["text"])[0] != r["lang"] for r in texts]
+        assert sum(wrong) / len(wrong) >= 0.97
+
+
 def test_held_out_quality(spark, tables_mid):
     labels = load_text_table(spark, tables_mid, "labels")
     rows = document_quality(spark, tables_mid).join(labels, "doc_id").collect()
