@@ -36,8 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.find_items(docs, load_text_table(spark, tables, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_items(docs, load_text_table(spark, tables, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +104,15 @@ class ItemSearch:
         return found
 
 
+def _blocks(items: DataFrame) -> Iterator[Broadcast]:
+    """The different items (item_id, text) in blocks of bounded size."""
+    known = items.select("item_id", "text").filter("text is not null").distinct()
+    blocks = max(1, -(-known.count() // BLOCK_ITEMS))
+    for b in range(blocks):
+        rows = known.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
+        yield items.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+
+
 def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
     """Matches of `items` (item_id, text) in `docs` (doc_id, text).
 
@@ -113,14 +123,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     each block is searched for in all documents.
     """
     schema = "doc_id long, item_id long, distance int, end_word int"
-    known = items.select("item_id", "text").filter("text is not null").distinct()
-    blocks = max(1, -(-known.count() // BLOCK_ITEMS))
     source = docs.select("doc_id", "text")
     result = None
-    for b in range(blocks):
-        rows = known.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        block = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
-
+    for block in _blocks(items):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             search = ItemSearch(block.value, error_share)
             for batch in batches:
@@ -138,6 +143,20 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     return result
 
 
+def without_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+    """The rows of `docs`, all columns, whose text holds none of `items`. Each
+    row is judged by its own text, so its id may be missing or repeated."""
+    for block in _blocks(items):
+        def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            search = ItemSearch(block.value, error_share)
+            for batch in batches:
+                clean = [not search.search(text) for text in batch.column("text").to_pylist()]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
+
+
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark item, one row per item found."""
     return find_items(load_text_table(spark, tables), load_text_table(spark, tables, "benchmark"))

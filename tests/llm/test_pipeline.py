@@ -42,3 +42,12 @@ def test_odd_rows_and_clashing_columns(spark, tables_small, name, stage):
     elif name == "exact_dedup":
         assert sorted(r["doc_id"] or 0 for r in out.collect()) == [0, 1, 3]
     assert stage(spark, docs.limit(0), tables_small).count() == 0
+
+
+def test_benchmark_items_are_removed_without_an_id(spark, tables_small):
+    item = load_text_table(spark, tables_small, "benchmark").first()["text"]
+    # Made-up documents around a benchmark item.
+    rows = [(None, f"before {item} after"), (None, "a plain text"), (1, item), (2, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = corpus_pipeline.keep_unseen_by_benchmarks(spark, docs, tables_small).collect()
+    assert sorted(r["text"] for r in out) == ["a plain text", "x y z"]
