@@ -7,7 +7,8 @@ Around each hit, Myers' bit-parallel algorithm computes the edit distance in
 words between the item and the best matching part of the document.
 
 Words are runs of letters and digits in lower case, so punctuation, case and
-line breaks do not hide a copy.
+line breaks do not hide a copy. In scripts that put no spaces between words,
+every character counts as a word.
 """
 
 from __future__ import annotations
@@ -26,16 +27,24 @@ from fleetscope.llm.tables import load_text_table
 
 # Changed, missing or added words that a copy may have, as a share of the item.
 ERROR_SHARE = 0.2
-# Shorter items cannot be told from ordinary text and are not searched for.
+# Shorter items, slightly changed, cannot be told from ordinary text: they are
+# searched for as they are.
 MIN_WORDS = 8
 # Items that one automaton holds; more items are searched in several blocks.
 BLOCK_ITEMS = 20_000
 _OTHER = re.compile(r"[\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff"
+                       "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+                       "\U00020000-\U0003ffff]")
 
 
 def plain_words(text: str | None) -> str:
     """Lower-case words with a space before, between and after them."""
-    return f" {_OTHER.sub(' ', (text or '').lower()).strip()} "
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return f" {_OTHER.sub(' ', text).strip()} "
 
 
 def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
@@ -67,11 +76,12 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str]], error_share: float):
         self.items = [(item_id, plain_words(text).split()) for item_id, text in items]
-        self.errors = [int(len(words) * error_share) for _, words in self.items]
+        self.errors = [int(len(words) * error_share) if len(words) >= MIN_WORDS else 0
+                       for _, words in self.items]
         pieces = defaultdict(list)
         for i, (_, words) in enumerate(self.items):
             cuts = [len(words) * k // (self.errors[i] + 1) for k in range(self.errors[i] + 2)]
-            if len(words) >= MIN_WORDS:
+            if words:
                 for a, b in zip(cuts, cuts[1:]):
                     pieces[f" {' '.join(words[a:b])} "].append((i, b))
         self.pieces = ahocorasick.Automaton()
@@ -117,7 +127,8 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     """Matches of `items` (item_id, text) in `docs` (doc_id, text).
 
     Returns one row per document and item found: doc_id, item_id, distance in
-    words and end_word, the number of words up to the match's end. Null and
+    words and end_word, the number of words up to the match's end. Items of
+    fewer than MIN_WORDS words match unchanged copies only. Null and
     empty texts on either side match nothing; repeated documents are reported
     each, repeated items once. Items are read in blocks of bounded size, and
     each block is searched for in all documents.

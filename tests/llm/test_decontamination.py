@@ -47,15 +47,16 @@ def test_matches_equal_brute_force(spark, monkeypatch):
             copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
         words[10:10] = copy
         docs.append((d, rng.choice([" ", ",\n", " - "]).join(words).upper()))
-    expected = set()
+    items += [(52, "v1"), (53, "v2 v3")]
+    expected = {(93, 52, 0)}
     for d, text in docs:
         for i, item in items:
             want = plain_words(item).split()
             distance = slow_distance(want, plain_words(text).split())
-            if distance <= int(len(want) * .2):
+            if distance <= (int(len(want) * .2) if len(want) >= 8 else 0):
                 expected.add((d, i, distance))
     docs += [(90, None), (91, ""), (92, "?!"), (93, "v1 " * 100_000)]
-    items += [(50, None), (51, ""), (52, "v1"), items[0]]
+    items += [(50, None), (51, ""), items[0]]
     found = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len(expected) > 30
@@ -68,3 +69,17 @@ def test_no_items_and_no_documents(spark):
     assert find_items(some, items).count() == 1
     assert find_items(some, items.limit(0)).count() == 0
     assert find_items(some.limit(0), items).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up items and documents.
+    items = spark.createDataFrame(
+        [(1, "What is seven times six?"), (2, "水在标准大气压下的沸点是多少度"), (3, "最高的山")],
+        "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(1, "Q: what is seven times six? A: 42"), (2, "what is seven times five?"),
+         (3, "问题:水在标准大气压下的沸点是多少度?一百度"), (4, "他问水在标准大气压下沸点是多少度"),
+         (5, "世界上最高的山在哪里"), (6, "世界上最高的楼在哪里"), (7, "whatis seven times six")],
+        "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in find_items(docs, items).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0)}
