@@ -40,9 +40,11 @@ def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, with the digest of the text that they decode
+    to: it equals that of the document's text if encoding lost nothing."""
     encoded = piece_encoding.encode_texts(docs, tokenizer_path("piece_bpe_32k.model"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -51,3 +51,10 @@ def test_benchmark_items_are_removed_without_an_id(spark, tables_small):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     out = corpus_pipeline.keep_unseen_by_benchmarks(spark, docs, tables_small).collect()
     assert sorted(r["text"] for r in out) == ["a plain text", "x y z"]
+
+
+def test_encoding_shows_its_round_trip(spark, tables_small):
+    docs = load_text_table(spark, tables_small).filter("text is not null")
+    texts = docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
+    out = corpus_pipeline.encode(spark, docs, tables_small).join(texts, "doc_id")
+    assert out.count() > 100 and out.filter("decoded_sha256 != text_sha256").count() == 0
