@@ -26,7 +26,7 @@ DAILY_WEIGHT = 0.9
 
 def power_readings(spark: SparkSession, tables: str) -> DataFrame:
     """device_id, ts and value (watts) of all accepted power readings."""
-    power = all_readings(spark, tables).filter("metric = 'power'")
+    power = all_readings(spark, tables).filter("metric = 'power' and device_id is not null")
     return accepted(power, load(spark, tables, "metric_limits")).select("device_id", "ts", "value")
 
 

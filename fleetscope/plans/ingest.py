@@ -15,7 +15,7 @@ from fleetscope.session import job_folder
 from fleetscope.sources.gateway import unpack_batches
 from fleetscope.sources.schemas import READINGS
 from fleetscope.sources.store import (
-    read_partitioned, store_by_day, with_day, write_partitioned,
+    empty_days, read_partitioned, store_by_day, with_day, write_partitioned,
 )
 from fleetscope.sources.tables import read_landed, table_path
 
@@ -108,13 +108,23 @@ QUARANTINE = T.StructType(list(READINGS.fields) + [
 def clean_and_store(readings: DataFrame, limits: DataFrame, stored_path: str,
                     quarantine_path: str) -> None:
     """Validate, quarantine rejects with a reason, deduplicate accepted rows,
-    type their payload and store them partitioned by UTC day."""
+    type their payload and store them partitioned by UTC day.
+
+    Every day of the input is replaced in both tables. A day that an earlier
+    run left in a table where it has no rows any more, because the limits
+    changed, is emptied there.
+    """
+    spark = readings.sparkSession
     checked = with_reject_reason(readings, limits)
     rejected = checked.filter(F.col("reject_reason").isNotNull())
     write_partitioned(with_day(rejected.select(*QUARANTINE.fieldNames())), quarantine_path)
     kept = deduplicate(checked.filter(F.col("reject_reason").isNull()).drop("reject_reason"))
     typed = with_payload_fields(kept).select(*CLEAN_READINGS.fieldNames())
     write_partitioned(with_day(typed), stored_path)
+    days = (with_day(checked).groupBy("day")
+            .agg(F.count("reject_reason").alias("rejected"), F.count("*").alias("n")).collect())
+    empty_days(spark, stored_path, CLEAN_READINGS, [d["day"] for d in days if d["rejected"] == d["n"]])
+    empty_days(spark, quarantine_path, QUARANTINE, [d["day"] for d in days if not d["rejected"]])
 
 
 def clean_and_store_readings(spark: SparkSession, tables: str,

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.functions.payload import strict_json
+
 _NUMBER_TYPES = ("BIGINT", "DOUBLE")
 # 0001-01-01 and 9999-12-31 in epoch milliseconds.
 MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -48,9 +50,8 @@ def unpack_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw body.
     """
     one_each = batches.dropDuplicates(["batch_id"])
-    parsed = one_each.withColumn(
-        "_items", F.try_variant_get(F.try_parse_json("body"), "$.readings",
-                                    "array<variant>"))
+    parsed = strict_json(one_each, "body", "_body").withColumn(
+        "_items", F.try_variant_get("_body", "$.readings", "array<variant>"))
     quarantine = (parsed.filter(F.col("_items").isNull())
                   .select("batch_id", "gateway_id", "received_at", "body"))
     items = (parsed.filter(F.col("_items").isNotNull())

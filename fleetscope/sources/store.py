@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetscope.functions.time import utc_day
+from fleetscope.session import list_dir_names
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -37,6 +38,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(full).parquet(path)
 
 
+def empty_days(spark: SparkSession, path: str, schema: T.StructType, days: list) -> None:
+    """Replace what is stored for each of `days` by no rows."""
+    stored = set(list_dir_names(spark, path))
+    for name in (f"day={day}" for day in days):
+        if name in stored:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{name}")
+
+
 def store_by_day(df: DataFrame, path: str) -> None:
     """Write readings partitioned by the UTC day of ts."""
     write_partitioned(with_day(df), path)

@@ -39,6 +39,9 @@ CSV_OPTIONS = {
 }
 
 _CORRUPT = "_corrupt_record"
+# What a quoted empty CSV text is read as, since Spark takes "" for null.
+EMPTY_TEXT = "\x00"
+CSV_READ_OPTIONS = CSV_OPTIONS | {"emptyValue": EMPTY_TEXT}
 
 
 class SchemaMismatchError(ValueError):
@@ -70,9 +73,11 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType,
                 .option("mode", "FAILFAST").json(path))
     if fmt == "csv":
         _check_text(spark, path, schema, fmt)
-        return (spark.read.schema(schema).options(**CSV_OPTIONS)
-                .option("enforceSchema", "false").option("mode", "FAILFAST")
-                .csv(path))
+        landed = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+                  .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
+        texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+        return landed.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c))
+                                   for c in texts})
     raise ValueError(f"unsupported landed format: {fmt}")
 
 
@@ -154,7 +159,7 @@ def _check_text(spark: SparkSession, path: str, schema: T.StructType, fmt: str)
         if landed.columns != names:
             raise SchemaMismatchError(
                 f"file {landed.inputFiles()[0]} has columns {landed.columns}, declared {names}")
-        probe = (spark.read.schema(probe_schema).options(**CSV_OPTIONS)
+        probe = (spark.read.schema(probe_schema).options(**CSV_READ_OPTIONS)
                  .option("enforceSchema", "false").option("mode", "PERMISSIVE")
                  .option("columnNameOfCorruptRecord", _CORRUPT).csv(path))
         bad = _corrupt_files(probe)

@@ -1,7 +1,9 @@
 """Micro-batch machinery shared by the reading streams.
 
 The stream is the readings in arrival order: received_at, then reading_id.
-Its watermark is defined per record: W(r) is the largest ts among all
+Files must land in that order; a file that brings an earlier record than one
+already processed stops the stream with an error that names it.
+The watermark is defined per record: W(r) is the largest ts among all
 records before r, minus the allowed lateness. Spark's built-in watermark
 advances only between micro-batches, so results would depend on how the
 input happens to be cut into batches. Here every micro-batch instead
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -42,9 +44,19 @@ TRIGGER_BYTES = 256 << 30
 # Ids seen are stored by ranges of this many; ids rise roughly with arrival,
 # so a batch touches few ranges.
 SEEN_RANGE = 1 << 24
-SEEN = T.StructType([T.StructField("reading_id", T.LongType())])
+SEEN = T.StructType([T.StructField("reading_id", T.LongType()),
+                     T.StructField("first_received", T.TimestampType())])
 SEEN_PARTITIONS = (T.StructField("id_range", T.LongType()), T.StructField("batch_id", T.LongType()))
-MAX_TS = T.StructType([T.StructField("max_ts_us", T.LongType())])
+# More ranges than this are read as one span from the lowest to the highest.
+LISTED_RANGES = 1_000
+# How far the stream has come: its largest ts, and the last record's place.
+REACH = T.StructType([T.StructField("max_ts_us", T.LongType()),
+                      T.StructField("received_us", T.LongType()),
+                      T.StructField("reading_id", T.LongType())])
+
+
+class ArrivalOrderError(ValueError):
+    """A file brought a record that belongs before those already processed."""
 
 
 def arrival_buckets() -> list[Column]:
@@ -70,9 +82,11 @@ def bounded(reader: DataStreamReader, max_files_per_trigger: int | None) -> Data
 
 def readings_stream(spark: SparkSession, source: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Readings landed under `source` as a stream, with the declared schema."""
+    """Readings landed under `source` as a stream, with the declared schema
+    and `_file`, the file that each came in."""
     reader = spark.readStream.schema(READINGS)
-    return bounded(reader, max_files_per_trigger).parquet(stream_path(spark, source))
+    return (bounded(reader, max_files_per_trigger).parquet(stream_path(spark, source))
+            .select("*", F.col("_metadata.file_path").alias("_file")))
 
 
 def run_available(stream: DataFrame, checkpoint: str,
@@ -107,16 +121,37 @@ def save_state(df: DataFrame, checkpoint: str, name: str, batch_id: int) -> None
                       _state_root(checkpoint, name), ("batch_id",))
 
 
-def load_max_ts(spark: SparkSession, checkpoint: str, batch_id: int) -> int | None:
-    """Largest ts (microseconds) of every record before this batch."""
-    row = load_state(spark, checkpoint, "max_ts", MAX_TS, batch_id).first()
-    return None if row is None else row["max_ts_us"]
+def load_reach(spark: SparkSession, checkpoint: str, batch_id: int) -> Row:
+    """How far the stream had come before this batch (nulls at its start)."""
+    row = load_state(spark, checkpoint, "reach", REACH, batch_id).first()
+    return row or Row(max_ts_us=None, received_us=None, reading_id=None)
+
 
+def reach_after(batch: DataFrame, before: Row) -> DataFrame:
+    """How far the stream has come with `batch`; one row."""
+    earlier = batch.sparkSession.createDataFrame([before], REACH)
+    places = batch.select(micros("ts").alias("max_ts_us"), micros("received_at").alias("received_us"),
+                          "reading_id").unionByName(earlier)
+    last = F.max(F.struct("received_us", "reading_id")).alias("last")
+    return places.agg(F.max("max_ts_us").alias("max_ts_us"), last).select(
+        "max_ts_us", "last.received_us", "last.reading_id")
 
-def save_max_ts(spark: SparkSession, checkpoint: str, batch_id: int,
-                max_ts_us: int | None) -> None:
-    df = spark.createDataFrame([(max_ts_us,)], MAX_TS)
-    save_state(df, checkpoint, "max_ts", batch_id)
+
+def refuse_unordered(batch: DataFrame, seen: DataFrame, before: Row) -> None:
+    """Stop if `batch` holds a record that belongs before the last one of the
+    batches before it. A repeat of a record already processed is harmless."""
+    if before["received_us"] is None:
+        return
+    received, last = micros("received_at"), before["received_us"]
+    early = (batch.filter((received < last) | ((received == last)
+                                               & (F.col("reading_id") < before["reading_id"])))
+             .join(seen, "reading_id", "left")
+             .filter("first_received is null or first_received > received_at")
+             .select("_file", "reading_id").take(1))
+    if early:
+        raise ArrivalOrderError(
+            f"file {early[0]['_file']} holds reading {early[0]['reading_id']}, which arrived "
+            "before readings of files already processed; land files in order of arrival")
 
 
 # ------------------------------------------------------- per-record flags
@@ -141,16 +176,19 @@ def load_seen(spark: SparkSession, checkpoint: str, batch: DataFrame, batch_id:
     root = _state_root(checkpoint, "seen")
     if not list_dir_names(spark, root):
         return spark.createDataFrame([], SEEN)
-    span = batch.agg(F.min(_id_range()), F.max(_id_range())).first()
+    ranges = [r[0] for r in batch.select(_id_range()).distinct().take(LISTED_RANGES + 1)]
+    touched = F.col("id_range").isin(ranges)
+    if len(ranges) > LISTED_RANGES:
+        touched = F.col("id_range").between(*batch.agg(F.min(_id_range()), F.max(_id_range())).first())
     return (read_partitioned(spark, root, SEEN, SEEN_PARTITIONS)
-            .filter(F.col("id_range").between(span[0], span[1]) & (F.col("batch_id") < batch_id))
-            .select("reading_id"))
+            .filter(touched & (F.col("batch_id") < batch_id)).select(*SEEN.fieldNames()))
 
 
 def save_seen(batch: DataFrame, seen: DataFrame, checkpoint: str, batch_id: int) -> None:
     """Add the batch's new ids, late ones included, to those seen."""
-    new = batch.select("reading_id").distinct().join(seen, "reading_id", "left_anti")
-    write_partitioned(new.select("reading_id", _id_range().alias("id_range"),
+    new = (batch.groupBy("reading_id").agg(F.min("received_at").alias("first_received"))
+           .join(seen, "reading_id", "left_anti"))
+    write_partitioned(new.select(*SEEN.fieldNames(), _id_range().alias("id_range"),
                                  F.lit(batch_id).cast("long").alias("batch_id")),
                       _state_root(checkpoint, "seen"), ("id_range", "batch_id"))
 
@@ -159,17 +197,13 @@ def with_redelivery(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Add `redelivered`: the reading_id arrived earlier in the stream.
 
     `seen` holds the ids of all earlier batches, whatever their ts and even if
-    they were late. Within the batch the first arrival of an id wins.
+    they were late. Within the batch the first arrival of an id wins; ties are
+    broken by all other columns, so that a rerun keeps the same row.
     """
     w = Window.partitionBy("reading_id").orderBy(
-        *ARRIVAL_ORDER, "ts", "device_id", "metric", F.col("value").asc_nulls_last())
+        *ARRIVAL_ORDER, "ts", "device_id", "metric", F.col("value").asc_nulls_last(),
+        F.col("payload").asc_nulls_last())
     marked = batch.join(seen.select("reading_id", F.lit(True).alias("_seen")), "reading_id", "left")
     return (marked.withColumn("redelivered", F.coalesce("_seen", F.lit(False))
                               | (F.row_number().over(w) > 1))
             .drop("_seen"))
-
-
-def batch_max_us(batch: DataFrame, prior_max_us: int | None) -> int | None:
-    row = batch.agg(F.max(micros("ts")).alias("m")).first()
-    vals = [v for v in (row["m"], prior_max_us) if v is not None]
-    return max(vals) if vals else None

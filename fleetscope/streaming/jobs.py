@@ -19,8 +19,8 @@ from fleetscope.sources.schemas import READINGS
 from fleetscope.sources.store import read_partitioned, with_day, write_partitioned
 from fleetscope.sources.tables import table_path
 from fleetscope.streaming.core import (
-    ARRIVAL_ORDER, LATENESS_US, arrival_buckets, batch_max_us, load_max_ts, load_seen,
-    load_state, readings_stream, run_available, save_max_ts, save_seen, save_state,
+    ARRIVAL_ORDER, LATENESS_US, REACH, arrival_buckets, load_reach, load_seen, load_state,
+    reach_after, readings_stream, refuse_unordered, run_available, save_seen, save_state,
     with_redelivery, with_watermark,
 )
 
@@ -34,12 +34,13 @@ def _folders(spark: SparkSession, job: str, key: str, folder: str | None):
 
 
 def _on_time_first_arrivals(spark, batch, checkpoint, batch_id):
-    """Flag late and redelivered rows of a batch; save the arrival state."""
-    prior = load_max_ts(spark, checkpoint, batch_id)
+    """The batch with its late and redelivered rows flagged, and the arrival
+    state to save once its results are written."""
+    before = load_reach(spark, checkpoint, batch_id)
     seen = load_seen(spark, checkpoint, batch, batch_id)
-    flagged = with_redelivery(with_watermark(batch, prior), seen)
-    new_max = batch_max_us(batch, prior)
-    return flagged, seen, new_max
+    refuse_unordered(batch, seen, before)
+    flagged = with_redelivery(with_watermark(batch, before["max_ts_us"]), seen)
+    return flagged, seen, reach_after(batch, before)
 
 
 # ------------------------------------------------------------ clean-and-store
@@ -47,7 +48,7 @@ def ingest_stream_handler(spark: SparkSession, limits: DataFrame, out: str,
                           checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        flagged, seen, new_max = _on_time_first_arrivals(spark, batch, checkpoint, batch_id)
+        flagged, seen, reach = _on_time_first_arrivals(spark, batch, checkpoint, batch_id)
         kept = flagged.filter(~F.col("late") & ~F.col("redelivered")).select(*READINGS.fieldNames())
         checked = with_reject_reason(kept, limits).persist()
         tag = F.lit(batch_id).cast("long").alias("batch_id")
@@ -58,7 +59,7 @@ def ingest_stream_handler(spark: SparkSession, limits: DataFrame, out: str,
                                    .select(*READINGS.fieldNames(), "reject_reason", tag)),
                           f"{out}/quarantine", ("day", "batch_id"))
         save_seen(batch, seen, checkpoint, batch_id)
-        save_max_ts(spark, checkpoint, batch_id, new_max)
+        save_state(reach, checkpoint, "reach", batch_id)
         checked.unpersist()
         batch.unpersist()
     return handle
@@ -105,13 +106,13 @@ PARTIALS = T.StructType([
 def downsample_stream_handler(spark: SparkSession, out: str, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        flagged, seen, new_max = _on_time_first_arrivals(spark, batch, checkpoint, batch_id)
+        flagged, seen, reach = _on_time_first_arrivals(spark, batch, checkpoint, batch_id)
         kept = flagged.filter(~F.col("late") & ~F.col("redelivered") & is_usable("value"))
         partial = downsample(kept, ["device_id", "metric"], MICROS_PER_HOUR)
         write_partitioned(partial.withColumn("batch_id", F.lit(batch_id).cast("long")),
                           f"{out}/partials", ("batch_id",))
         save_seen(batch, seen, checkpoint, batch_id)
-        save_max_ts(spark, checkpoint, batch_id, new_max)
+        save_state(reach, checkpoint, "reach", batch_id)
         batch.unpersist()
     return handle
 
@@ -161,12 +162,15 @@ def offline_alerts_handler(spark: SparkSession, out: str, checkpoint: str):
     once the watermark at the end of the batch passes it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("device_id", "ts", "received_at", "reading_id").persist()
-        prior = load_max_ts(spark, checkpoint, batch_id)
+        batch = batch.select("device_id", "ts", "received_at", "reading_id", "_file").persist()
+        before = load_reach(spark, checkpoint, batch_id)
+        seen = load_seen(spark, checkpoint, batch, batch_id)
+        refuse_unordered(batch, seen, before)
         devices = load_state(spark, checkpoint, "devices", DEVICE_STATE, batch_id)
-        new_max = batch_max_us(batch, prior)
+        reach = reach_after(batch, before).first()
+        new_max = reach["max_ts_us"]
 
-        on_time = with_watermark(batch, prior).filter(~F.col("late"))
+        on_time = with_watermark(batch, before["max_ts_us"]).filter(~F.col("late"))
         per_device = prior_max(on_time, micros("ts"), "_l_in", ["device_id"],
                                ARRIVAL_ORDER, arrival_buckets())
         state = devices.select("device_id", F.col("last_us").alias("_l_state"),
@@ -199,7 +203,8 @@ def offline_alerts_handler(spark: SparkSession, out: str, checkpoint: str):
         save_state(final.select("device_id", F.col("_l").alias("last_us"),
                                 F.col("_alerted").alias("alerted")),
                    checkpoint, "devices", batch_id)
-        save_max_ts(spark, checkpoint, batch_id, new_max)
+        save_seen(batch, seen, checkpoint, batch_id)
+        save_state(spark.createDataFrame([reach], REACH), checkpoint, "reach", batch_id)
         final.unpersist()
         batch.unpersist()
     return handle
@@ -227,7 +232,8 @@ _ARRIVAL_SQL = """
     max(ts) OVER (ORDER BY received_at, reading_id
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS g,
     row_number() OVER (PARTITION BY reading_id
-                      ORDER BY received_at, ts, device_id, metric, value NULLS LAST) > 1 AS redelivered
+                      ORDER BY received_at, ts, device_id, metric, value NULLS LAST,
+                               payload NULLS LAST) > 1 AS redelivered
   FROM readings
 """
 

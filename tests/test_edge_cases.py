@@ -54,6 +54,7 @@ def test_payload_fields_keep_json_types(spark):
         None,
         '[1, 2]',
         '{"Seq": 3, "bat": null, "rssi": 99999999999}',
+        '{"seq": 1} xyz', '{"seq": 1}}', '{"seq": 1},{"seq": 2}', '{"seq": 1}]', "",
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id long, payload string")
     got = {r["id"]: (r["seq"], r["fw"], r["bat"], r["rssi"])
@@ -64,7 +65,7 @@ def test_payload_fields_keep_json_types(spark):
     assert got[3] == (None, None, None, None)
     assert got[4] == (None, None, None, None)
     assert got[5] == (None, None, None, None)
-    assert got[6] == (None, None, None, None)
+    assert all(got[i] == (None, None, None, None) for i in range(6, len(payloads)))
 
 
 def test_reject_reasons_in_order(spark):
@@ -192,11 +193,12 @@ def test_gateway_batches_typed_and_quarantined(spark):
             '{"dev":7,"m":"rh","t":1772409835256,"v":null}]}')
     rows = [(1, "gw-0000000001", received, good), (1, "gw-0000000001", received, good),
             (2, "gw-0000000001", received, '{"gw":"gw-0000000001","readings":[{"dev":5'),
-            (3, "gw-0000000001", received, '{"gw":"gw-0000000001"}')]
+            (3, "gw-0000000001", received, '{"gw":"gw-0000000001"}'),
+            (4, "gw-0000000001", received, good + ' {"gw"')]
     out, quarantine = unpack_batches(spark.createDataFrame(rows, GATEWAY_BATCHES))
     got = sorted((r["position"], r["device_id"], r["metric"], r["value"]) for r in out.collect())
     assert got == [(0, 5, "co2", 401.5), (1, None, None, None), (2, 7, "rh", None)]
-    assert sorted(r["batch_id"] for r in quarantine.collect()) == [2, 3]
+    assert sorted(r["batch_id"] for r in quarantine.collect()) == [2, 3, 4]
 
 
 def test_gateway_reject_reasons(spark):

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.plans.ingest import clean_and_store_readings, store_readings_by_day
-from fleetscope.sources.schemas import READINGS
+from fleetscope.plans.ingest import (
+    CLEAN_READINGS, QUARANTINE, clean_and_store, clean_and_store_readings, store_readings_by_day,
+)
+from fleetscope.sources.schemas import METRIC_LIMITS, READINGS
 from fleetscope.sources.store import read_partitioned, store_by_day
 from fleetscope.sources.tables import (
     CSV_OPTIONS, TEXT_OPTIONS, SchemaMismatchError, read_landed, read_table,
@@ -43,6 +46,31 @@ def test_formats_give_the_same_rows(spark, fmt):
     assert _multiset(back) == _multiset(src)
 
 
+def test_quoted_empty_csv_text_stays_empty(spark):
+    folder = tempfile.mkdtemp(prefix="fleetscope-landed-")
+    with open(f"{folder}/a.csv", "w") as out:
+        out.write("reading_id,device_id,metric,ts,value,payload,received_at\n"
+                  '1,2,"",2026-03-02T00:00:00.000000Z,1.5,,2026-03-02T00:00:01.000000Z\n')
+    row = read_landed(spark, folder, READINGS, "csv").first()
+    assert (row["metric"], row["payload"]) == ("", None)
+
+
+def test_changed_limits_move_whole_days_between_the_tables(spark, scratch):
+    day = dt.datetime(2026, 3, 5, 12)
+    rows = spark.createDataFrame([(1, 1, "co2", day, 500.0, None, day)], READINGS)
+
+    def clean(highest):
+        limits = spark.createDataFrame([("co2", "ppm", 0.0, highest, None)], METRIC_LIMITS)
+        clean_and_store(rows, limits, f"{scratch}/stored", f"{scratch}/quarantine")
+        return [read_partitioned(spark, f"{scratch}/{name}", schema).count() for name, schema in
+                (("stored", CLEAN_READINGS), ("quarantine", QUARANTINE)) if os.path.exists(
+                    f"{scratch}/{name}/day=2026-03-05")]
+
+    assert clean(400.0) == [1]
+    assert clean(1000.0) == [1, 0]
+    assert clean(400.0) == [0, 1]
+
+
 def test_parquet_file_with_other_columns_is_refused(spark):
     folder = tempfile.mkdtemp(prefix="fleetscope-landed-") + "/files"
     small = _odd(spark).limit(10)

@@ -10,6 +10,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetscope.streaming import gateway, jobs
 from tests.oracle import assert_same
@@ -21,7 +22,8 @@ def _landing(scale: str):
     """Split a readings table into files in arrival order, oldest first."""
     src = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     table = pq.read_table(os.path.join(src, "readings.parquet"))
-    table = table.sort_by([("received_at", "ascending"), ("reading_id", "ascending")])
+    table = table.sort_by([(c, "ascending") for c in (
+        "received_at", "reading_id", "ts", "device_id", "metric", "value", "payload")])
     root = tempfile.mkdtemp(prefix="fleetscope-landing-")
     tables = os.path.join(root, "tables")
     os.makedirs(tables)
@@ -85,6 +87,34 @@ def test_stop_and_resume_matches_sql(spark, landing_odd, name):
     assert_same(result, tables, sql)
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_files_out_of_order_give_the_same_rows_or_an_error(spark, landing_small, name):
+    tables, files = landing_small
+    job, sql = STREAMS[name]
+    turned = []
+    for i, path in enumerate(reversed(files)):
+        turned.append(os.path.join(tempfile.mkdtemp(prefix="fleetscope-turned-"), f"turned-{i}.parquet"))
+        shutil.copy(path, turned[-1])
+        os.utime(turned[-1], (1_700_000_000 + i, 1_700_000_000 + i))
+    together = _run(spark, job, tables, turned, len(turned),
+                    tempfile.mkdtemp(prefix="fleetscope-stream-"), per_trigger=None)
+    assert_same(together, tables, sql)
+    with pytest.raises(StreamingQueryException, match="turned-1.parquet"):
+        _run(spark, job, tables, turned, len(turned),
+             tempfile.mkdtemp(prefix="fleetscope-stream-"), per_trigger=1)
+
+
+def test_a_file_that_lands_again_changes_nothing(spark, landing_small):
+    tables, files = landing_small
+    again = os.path.join(tempfile.mkdtemp(prefix="fleetscope-again-"), "part-900.parquet")
+    shutil.copy(files[1], again)
+    os.utime(again, (1_700_000_900, 1_700_000_900))
+    for name, (job, sql) in STREAMS.items():
+        result = _run(spark, job, tables, [*files, again], len(files) + 1,
+                      tempfile.mkdtemp(prefix="fleetscope-stream-"), per_trigger=2)
+        assert_same(result, tables, sql)
+
+
 def test_rerun_without_new_files_changes_nothing(spark, landing_small):
     tables, files = landing_small
     folder = tempfile.mkdtemp(prefix="fleetscope-stream-")
