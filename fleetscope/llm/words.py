@@ -53,6 +53,15 @@ def word_hashes(texts: list[str | None], lower: bool = False) -> tuple[np.ndarra
     return hashes, np.searchsorted(starts, first_byte)
 
 
+def byte_run_hashes(raw: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every run of `n` neighbouring bytes (position by position)."""
+    size = -(-(len(raw) + 1) >> 20) + 1 << 20
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[:len(raw)],
+              out=sums[1:])
+    return mixed((sums[n:] - sums[:-n]) * _powers(_BASE_INVERSE, size)[:len(raw) - n + 1])
+
+
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of `n` neighbouring words (position by position)."""
     count = max(0, len(hashes) - n + 1)
