@@ -14,8 +14,8 @@ that also starts anywhere else goes, in all its places.
 3. What was found returns to all documents that have the stretch.
 
 A run of bytes that very many different texts surround, such as a licence line
-in every file, would bring too many stretches together. They are cut into
-single windows first, each known by its own hash.
+in every file, would bring too many stretches together. Their windows are
+counted one by one instead, by digest.
 """
 
 from __future__ import annotations
@@ -111,32 +111,6 @@ def _cuts(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(cut, CUTS)
 
 
-def _with_text(docs: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
-    """Documents that have rows in `places`, with these in a list (once each,
-    so that a repeated document gives its own ones only)."""
-    listed = places.groupBy("id", "version").agg(F.collect_set(F.struct(*columns)).alias("s"))
-    return docs.join(listed, ["id", "version"]).select("id", "version", "text", "s")
-
-
-def _single_windows(docs: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
-    """The windows of crowded stretches as stretches of their own."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, version, text, found in zip(*[c.to_pylist() for c in batch.columns]):
-                data = memoryview(_bytes(text))
-                start = np.concatenate([np.arange(s["start"], s["start"] + s["windows"]) for s in found])
-                hashes = [np.fromiter((xxhash.xxh3_64_intdigest(data[a:a + width], seed)
-                                       for a in start.tolist()), np.uint64, len(start)) for seed in (1, 0)]
-                n = len(start)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id] * n, pa.int64()), pa.array([version] * n, pa.int64()),
-                     pa.array(start), pa.array(np.ones(n, np.int32)),
-                     *[pa.array(h.view(np.int64)) for h in hashes]],
-                    names=["id", "version", "start", "windows", "key", "digest"])
-
-    return _with_text(docs, crowded, ["start", "windows"]).mapInArrow(cut, CUTS)
-
-
 class Shard:
     """Stretches of neighbouring hashes with their suffix array."""
 
@@ -179,37 +153,63 @@ class Shard:
             names=["key", "digest", "skip", "n"])
 
 
-def _repeats(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Windows of the wanted stretches that occur twice, found shard by shard."""
+def _packed(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The wanted stretches with their bytes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, found in zip(batch.column("text").to_pylist(), batch.column("s").to_pylist()):
                 data = _bytes(text)
+                rows = [(s["key"], s["digest"], s["copies"], s["crowded"],
+                         data[s["start"]:s["start"] + s["windows"] + width - 1]) for s in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([s["key"] for s in found], pa.int64()),
-                     pa.array([s["digest"] for s in found], pa.int64()),
-                     pa.array([s["copies"] for s in found], pa.int64()),
-                     pa.array([data[s["start"]:s["start"] + s["windows"] + width - 1] for s in found],
-                              pa.binary())], names=["key", "digest", "copies", "part"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (
+                        pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
+                    names=["key", "digest", "copies", "crowded", "part"])
+
+    listed = wanted.groupBy("id", "version").agg(F.collect_list(F.struct(
+        "key", "digest", "copies", "crowded", "start", "windows")).alias("s"))
+    return docs.join(listed, ["id", "version"]).select("text", "s").mapInArrow(
+        pack, "key long, digest long, copies long, crowded boolean, part binary")
+
 
+REPEATS = "key long, digest long, skip long, n long"
+
+
+def _repeats_in_shards(packed: DataFrame, width: int) -> DataFrame:
+    """Windows of the packed stretches that occur twice, found shard by shard."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[Shard] = []
         for shard in _shards(batches, width):
-            if waiting and waiting[-1].keys[-1] != shard.keys[0]:
-                yield from (w.repeats() for w in waiting)
-                waiting = []
-            for earlier in waiting:
-                earlier.merge(shard)
-            if waiting and shard.keys[0] != shard.keys[-1]:
+            if waiting and waiting[-1].keys[-1] == shard.keys[0]:
+                for earlier in waiting:
+                    earlier.merge(shard)
+            if waiting and waiting[-1].keys[-1] != shard.keys[-1]:
                 yield from (w.repeats() for w in waiting)
                 waiting = []
             waiting.append(shard)
         yield from (w.repeats() for w in waiting)
 
-    packed = _with_text(docs, wanted, ["start", "windows", "key", "digest", "copies"]).mapInArrow(
-        pack, "key long, digest long, copies long, part binary")
-    return (packed.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(scan, "key long, digest long, skip long, n long"))
+    return packed.repartition("key").sortWithinPartitions("key").mapInArrow(scan, REPEATS)
+
+
+def _repeats_in_crowds(packed: DataFrame, width: int) -> DataFrame:
+    """The same for stretches whose hash too many others have: each window's
+    own digest is counted."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, digest, copies, part in zip(*[batch.column(c).to_pylist() for c in
+                                                   ("key", "digest", "copies", "part")]):
+                n, view = len(part) - width + 1, memoryview(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([xxhash.xxh3_128_digest(view[i:i + width]) for i in range(n)], pa.binary()),
+                     *[pa.array(np.full(n, v)) for v in (key, digest, copies)], pa.array(np.arange(n))],
+                    names=["window", "key", "digest", "copies", "skip"])
+
+    each = packed.mapInArrow(cut, "window binary, key long, digest long, copies long, skip long")
+    # Stored, so that the join can split the places of a very common window.
+    again = written(each.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window"),
+                    new_folder(packed.sparkSession, "suffix_dedup"))
+    return each.join(again, "window").select("key", "digest", "skip", F.lit(1).cast("long").alias("n"))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Shard]:
@@ -225,17 +225,18 @@ def _shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Shard]:
         yield Shard(rows, width)
 
 
-def _counted(cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Different stretches with their copies and one place; and the hashes that
-    more than one stretch has, with the number of different ones."""
-    spark = cuts.sparkSession
+def _wanted(cuts: DataFrame) -> DataFrame:
+    """One place of every different stretch whose hash occurs more than once;
+    `crowded` marks hashes with more different stretches than come together."""
+    folder = new_folder(cuts.sparkSession, "suffix_dedup")
     place = F.min(F.struct("id", "version", "start", "windows")).alias("place")
     different = written(cuts.groupBy("key", "digest").agg(F.count("*").alias("copies"), place),
-                        new_folder(spark, "suffix_dedup"))
-    # Stored, so that a join can split the stretches of a very common hash.
+                        f"{folder}/different")
+    # Stored, so that the join can split the stretches of a very common hash.
     shared = written(different.groupBy("key").agg(F.count("*").alias("contexts"), F.sum("copies").alias("n"))
-                     .filter("n > 1").select("key", "contexts"), new_folder(spark, "suffix_dedup"))
-    return different, shared
+                     .filter("n > 1").select("key", (F.col("contexts") > CROWD).alias("crowded")),
+                     f"{folder}/shared")
+    return different.join(shared, "key").select("key", "digest", "copies", "crowded", "place.*")
 
 
 def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES) -> DataFrame:
@@ -251,16 +252,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES) -> DataFra
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"),
                         F.xxhash64(F.col("doc_id").isNull(), "text").alias("version"), "text")
     texts = keyed.select("id", "version", "text")
-    cuts = written(_cuts(texts, width), new_folder(spark, "suffix_dedup"))
-    different, shared = _counted(cuts)
-    crowds = shared.filter(F.col("contexts") > CROWD).select("key")
-    if not crowds.isEmpty():
-        single = _single_windows(texts, cuts.join(crowds, "key"), width)
-        cuts = written(cuts.join(crowds, "key", "left_anti").unionByName(single),
-                       new_folder(spark, "suffix_dedup"))
-        different, shared = _counted(cuts)
-    wanted = different.join(shared, "key").select("key", "digest", "copies", "place.*")
-    repeats = written(_repeats(wanted, texts, width),
+    cuts = _cuts(texts, width)
+    packed = written(_packed(texts, _wanted(cuts), width), new_folder(spark, "suffix_dedup"))
+    repeats = written(_repeats_in_shards(packed.filter("not crowded"), width)
+                      .unionByName(_repeats_in_crowds(packed.filter("crowded"), width)),
                       new_folder(spark, "suffix_dedup"))
     found = (cuts.join(repeats, ["key", "digest"])
              .select("id", "version", (F.col("start") + F.col("skip")).alias("start"), "n")
