@@ -17,11 +17,14 @@ def numbered(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
     plus the rows of the group in earlier ranges. `group` must not be null;
     rows that tie in `order` follow each other in any order.
     """
-    # Stored, so that a range sorted again after a loss cannot change places.
+    folder = new_folder(df.sparkSession, "order")
+    # Stored first, because ranges are drawn from a sample of all rows, which
+    # would compute them twice; and again, so that a range sorted anew after a
+    # loss cannot change places.
     placed = written(
-        df.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
+        written(df, f"{folder}/rows").repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
         .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_range", F.shiftright("_row", 33)), new_folder(df.sparkSession, "order"))
+        .withColumn("_range", F.shiftright("_row", 33)), f"{folder}/placed")
     ranges = placed.groupBy(group, "_range").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     whole = Window.partitionBy(group)
     before = F.sum("_n").over(whole.orderBy("_range")) - F.col("_n")
