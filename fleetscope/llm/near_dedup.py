@@ -8,8 +8,8 @@
 3. Inside a family, signatures are compared in batches. After each batch, a
    pair is given up when the posterior probability that its similarity
    reaches the threshold falls below the chosen miss probability.
-4. Surviving pairs are verified on their full shingle sets, most similar
-   first; pairs that are already connected need no check.
+4. Surviving pairs are verified on their full shingle sets. Documents that are
+   already connected are not compared again.
 
 A family too large for one task is dealt out in blocks, and every pair of
 blocks is compared in a task of its own.
@@ -50,7 +50,7 @@ class Similarity:
     # Similarity below which a candidate does not join a family.
     related: float = 0.4
     # Shingles that one block of a family holds at most, on average.
-    block_shingles: int = 1_500_000
+    block_shingles: int = 4_000_000
 
     @property
     def hashes(self) -> int:
@@ -170,52 +170,44 @@ def _families(sketches: DataFrame, how: Similarity) -> DataFrame:
     return connected_components(links.mapInArrow(related, "a long, b long"))
 
 
-class _Forest:
-    """Union-find over a family's documents."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def roots(self) -> np.ndarray:
-        return np.array([self.root(i) for i in range(len(self.parent))])
-
-
 def links_within(sets: list[np.ndarray], signs: np.ndarray, how: Similarity) -> list[tuple]:
     """Links (i, j) that connect all documents whose full sets are similar.
 
-    Links that would join what is already connected are left out.
+    One document after the other is compared with those that it is not yet
+    connected to, so a family of many similar pages takes about one comparison
+    for each, and no pair is held in memory.
     """
-    n, forest, links = len(sets), _Forest(len(sets)), []
     sizes = np.array([len(s) for s in sets])
-    found = []
-    for i in range(n - 1):
+    first = np.cumsum(sizes) - sizes
+    shingles, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.zeros(len(shingles), np.int64)
+
+    def in_common(i: int, others: np.ndarray) -> np.ndarray:
+        """Shingles that each of the others shares with document i."""
+        n = sizes[others]
+        begin = np.cumsum(n) - n
+        own[ids[first[i]:first[i] + sizes[i]]] = 1
+        common = np.add.reduceat(own[ids[np.arange(n.sum()) + np.repeat(first[others] - begin, n)]], begin)
+        own[ids[first[i]:first[i] + sizes[i]]] = 0
+        return common
+
+    group, links = np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        later = sizes[i + 1:]
         # Sets whose sizes differ too much cannot be similar enough.
-        near = np.flatnonzero((100 * np.minimum(sizes[i], sizes[i + 1:])
-                               >= how.percent * np.maximum(sizes[i], sizes[i + 1:]))) + i + 1
+        near = np.flatnonzero((group[i + 1:] != group[i]) & (
+            100 * np.minimum(sizes[i], later) >= how.percent * np.maximum(sizes[i], later))) + i + 1
+        if not len(near):
+            continue
+        alive, _ = surviving_pairs(np.broadcast_to(signs[i], (len(near), signs.shape[1])), signs[near],
+                                   how.percent / 100, how.miss)
+        near = near[alive]
         if len(near):
-            alive, matches = surviving_pairs(np.broadcast_to(signs[i], (len(near), signs.shape[1])),
-                                             signs[near], how.percent / 100, how.miss)
-            found.append(np.c_[matches, np.full(len(alive), i), near[alive]])
-    if not found:
-        return links
-    pairs = np.concatenate(found).astype(np.int32)
-    pairs = pairs[np.argsort(-pairs[:, 0], kind="stable")]
-    for start in range(0, len(pairs), 4096):
-        part = pairs[start:start + 4096]
-        roots = forest.roots()
-        for _, i, j in part[roots[part[:, 1]] != roots[part[:, 2]]].tolist():
-            a, b = forest.root(i), forest.root(j)
-            if a != b:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= how.percent * (len(sets[i]) + len(sets[j]) - common):
-                    forest.parent[a] = b
-                    links.append((i, j))
+            common = in_common(i, near)
+            near = near[100 * common >= how.percent * (sizes[i] + sizes[near] - common)]
+            joined, one_each = np.unique(group[near], return_index=True)
+            links += [(i, j) for j in near[one_each].tolist()]
+            group[np.isin(group, joined)] = group[i]
     return links
 
 

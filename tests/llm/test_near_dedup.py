@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from fleetscope.llm.components import connected_components
-from fleetscope.llm.near_dedup import Similarity, near_duplicates, needed_matches
+from fleetscope.llm.near_dedup import (
+    Similarity, links_within, min_hashes, near_duplicates, needed_matches,
+)
 from fleetscope.llm.words import WORD
 
 
@@ -56,6 +60,18 @@ def test_groups_equal_brute_force(spark, block_shingles):
     assert got == brute_force(rows, 4)
 
 
+def test_a_large_family_of_similar_pages_is_linked_page_by_page():
+    common = np.arange(1, 70, dtype=np.uint64)
+    pages = [np.concatenate([common, np.arange(5 * i, 5 * i + 5, dtype=np.uint64) + np.uint64(1000)])
+             for i in range(10_000)]
+    how = Similarity()
+    tracemalloc.start()
+    links = links_within(pages, min_hashes(pages, how.hashes).astype(np.uint8), how)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(0, j) for j in range(1, 10_000)] and peak < 200 << 20
+
+
 def test_short_copies_of_a_passage_that_many_longer_documents_quote(spark):
     passage = " ".join(f"p{i}" for i in range(20))
     n = 3_000
