@@ -14,18 +14,23 @@ other half, modulo their bases.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.tables import load_text_table
 
+KEY_SETTING = "spark.fleetscope.pseudonymKey"
 ROUNDS = 10
 # Dates are permuted within 250 x 292 days from this one (until 2099-11-12).
 FIRST_DAY, DAY_BASES = "1900-01-01", (250, 292)
 
 # What a value of each kind looks like, in the order in which they are tried.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # The part before the @ has 64 characters at most, as in the mail standard.
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@"
+             r"(?=[A-Za-z0-9-]+\.[A-Za-z0-9-])[A-Za-z0-9.-]*[A-Za-z0-9-]",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "date": r"(?<!\d)(?:19|20)\d\d-[01]\d-[0-3]\d(?!\d)",
     "phone": r"(?<!\d)\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
@@ -163,8 +168,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace the personal values in column `text`; add `n_replaced`.
 
     Null and empty texts stay as they are with 0 replacements. Numbers that
-    fail their check are no personal values and stay. Other columns pass
-    through; a column named `n_replaced` is replaced.
+    fail their check are no personal values and stay. Repeated rows stay
+    repeated and get equal pseudonyms. Other columns pass through;
+    a column named `n_replaced` is replaced.
     """
     source = F.col(f"`{text}`")
     found = F.regexp_extract_all(source, F.lit(ANY), F.lit(0))
@@ -185,9 +191,12 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
                         for c in names], F.col("n_replaced.n").alias("n_replaced"))
 
 
-def pseudonymised_documents(spark: SparkSession, tables: str,
-                            key: str = "documents") -> DataFrame:
-    """All documents with personal values replaced. Give a secret `key` in use:
-    whoever knows it can link pseudonyms to values."""
-    docs = load_text_table(spark, tables).select("doc_id", "text")
-    return pseudonymise(docs, key)
+def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with personal values replaced.
+
+    The key is read from the session setting KEY_SETTING: whoever knows it can
+    link pseudonyms to values. Without one, a random key is drawn, and equal
+    values are linked within this run only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return pseudonymise(load_text_table(spark, tables).select("doc_id", "text"), key)
