@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fleetscope.llm.tables import new_folder, written
 
 
-def _nearest(edges: DataFrame) -> DataFrame:
+def _nearest(edges: DataFrame, folder: str) -> DataFrame:
     """edges (u, v) with m, the smallest of u and its neighbours. Minima are
-    taken before the shuffle, so a node with very many links costs little."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    taken before the shuffle and stored in `folder`, so that the join can split
+    the links of a node with very many."""
+    least = written(edges.groupBy("u").agg(F.min("v").alias("m")), folder)
     return edges.join(least, "u").withColumn("m", F.least("u", "m"))
 
 
@@ -34,8 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
         state, step = now, step + 1
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _nearest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        small = _nearest(large.distinct())
+        large = _nearest(both, f"{folder}/{step}-large").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = _nearest(large.distinct(), f"{folder}/{step}-small")
         edges = written(
             small.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(small.select("u", F.col("m").alias("v"))).distinct(), f"{folder}/{step}")

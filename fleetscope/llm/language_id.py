@@ -8,7 +8,6 @@ read the relative frequencies of hashed character sequences of a whole text.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
@@ -21,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.tables import bucket_of, load_text_table, with_text_columns
+from fleetscope.llm.tables import block_of, bucket_of, load_text_table, with_text_columns
 
 HASH_BITS = 14
-# Training texts of each language at most, and characters taken of each.
+# Training texts of each language at most, and characters of each, taken from
+# anywhere in the text.
 TRAINING_TEXTS = 300
 TRAINING_CHARS = 4_000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def profile(text: str) -> np.ndarray:
@@ -95,8 +94,8 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and a score from 0 to 1. A text without a
-        letter is undetermined, with score 0."""
-        if not text or not _LETTER.search(text):
+        letter is undetermined, with score 0, as is any if none was learned."""
+        if not self.families or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         x = np.r_[frequencies(text), 1.0]
         margins = self.family_weights @ x
@@ -132,18 +131,18 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """Fit a model to texts of known language.
 
     TRAINING_TEXTS texts of each language are used at most, those with the
-    smallest hashes, and the first TRAINING_CHARS characters of each. Rows
-    that repeat an id and its text count once.
+    smallest hashes, and TRAINING_CHARS characters of each. Rows that repeat an
+    id and its text count once. Without any text the model knows no language.
     """
     known = (labelled.filter(F.col(lang).isNotNull())
              .select(F.col(lang).alias("lang"), F.col(order).alias("order"),
-                     F.substring(text, 1, TRAINING_CHARS).alias("t"))
+                     block_of(F.col(text), F.col(order), TRAINING_CHARS).alias("t"))
              .filter(F.col("t").rlike(r"\p{L}"))
              .select("lang", F.xxhash64("order", "t").alias("h"), "t"))
     counts = {r["lang"]: r["n"] for r in
               known.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
     if not counts:
-        raise ValueError("no text has a language")
+        return LanguageModel([], np.empty((0, 0)), {})
     # Hashes are spread evenly, so a bound on them picks a sample of known size
     # inside the scan: what reaches the driver does not grow with the corpus.
     chosen = reduce(or_, [(F.col("lang") == k) & (F.col("h") <= hash_bound(TRAINING_TEXTS, n))

@@ -78,8 +78,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
                  "runs", lambda r: r.withField("run", F.array_join(
                      F.slice(t, r["no"], min_lines), "\n"))))).alias("r"))
              .select("id", "version", "r.*"))
-    held = (texts.filter("is_first").dropDuplicates(["digest"])
-            .select("digest", F.col("run").alias("held")))
+    # Stored, so that the join can split the places of a very common run.
+    held = written(texts.filter("is_first").dropDuplicates(["digest"])
+                   .select("digest", F.col("run").alias("held")), folder())
     different = written(texts.filter("not is_first").join(held, "digest")
                         .filter(F.col("run") != F.col("held"))
                         .groupBy("id", "version").agg(F.collect_set("no").alias("different")),

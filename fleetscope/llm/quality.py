@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.tables import bucket_of, load_text_table, with_text_columns
+from fleetscope.llm.tables import block_of, bucket_of, load_text_table, with_text_columns
 
 BLOCK_BYTES = 2_000
 DICTIONARY_BYTES = 64_000
 # Labelled texts used for training at most, of each label, and the bytes that
-# one text adds at most; the rest of the labelled rows is not needed.
+# one text adds at most, taken from anywhere in it.
 TRAINING_TEXTS = 2_000
 TRAINING_BYTES = 8_000
 # Texts of this size count half: a few words say little about quality.
@@ -50,7 +50,10 @@ class QualityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that a text is good. An empty text shows nothing, so its
-        score is what the labels say about texts as a whole."""
+        score is what the labels say about texts as a whole. Without
+        dictionaries nothing is known, and every score is a half."""
+        if not self.good:
+            return 0.5
         x = np.dot(self.weights, self.evidence(text))
         return float(1 / (1 + np.exp(-np.clip(x, -50, 50))))
 
@@ -117,18 +120,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text",
     """Fit a model to the texts whose `key` is labelled 1 (good) or 0 (bad).
 
     At most TRAINING_TEXTS texts of each label are used, chosen by a hash of
-    the key. Two thirds build the dictionaries, the others fit the curve.
+    the key. Two thirds build the dictionaries, the others fit the curve. With
+    fewer than three texts of a label, the model has nothing to go by.
     """
     keyed = labels.select(key, F.col(label).alias("label"), F.xxhash64(key).alias("h"))
     good, bad = (keyed.filter(F.col("label") == v).orderBy("h", key).limit(TRAINING_TEXTS)
                  for v in (1, 0))
-    rows = (docs.select(key, F.substring(text, 1, TRAINING_BYTES).alias("t"))
+    rows = (docs.select(key, block_of(F.col(text), F.col(key), TRAINING_BYTES).alias("t"))
             .filter(F.length("t") > 0)
             .join(F.broadcast(good.unionByName(bad)), key).select("label", "h", "t").collect())
     sample = [[r["t"] for r in sorted(rows, key=lambda r: (r["h"], r["t"])) if r["label"] == v]
               for v in (1, 0)]
     if min(map(len, sample)) < 3:
-        raise ValueError("three texts of each label are needed at least")
+        return QualityModel(b"", b"")
     build, held = zip(*[([t for i, t in enumerate(s) if i % 3], s[::3]) for s in sample])
     model = QualityModel(*map(_dictionary, _without_shared_lines(*build)))
     x = np.array([model.evidence(t) for group in held for t in group])

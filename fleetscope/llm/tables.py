@@ -42,6 +42,13 @@ def bucket_of(doc_id: Column, n: int) -> Column:
     return F.crc32(doc_id.cast("string")) % n
 
 
+def block_of(text: Column, key: Column, n: int) -> Column:
+    """`n` characters from a place of the text that a hash of `key` picks; a
+    shorter text as a whole. For samples that no text's beginning decides."""
+    last = F.greatest(F.length(text) - n, F.lit(0)) + 1
+    return F.substring(text, (F.pmod(F.xxhash64(key), last) + 1).cast("int"), F.lit(n))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to $TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

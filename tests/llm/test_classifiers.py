@@ -48,7 +48,7 @@ def test_held_out_quality(spark, tables_mid):
 
 
 # Made-up texts without anything to learn from.
-ODD = [(1, None), (1, None), (2, ""), (3, "123 -- 45"), (4, "the " * 100_000), (5, "é")]
+ODD = [(1, None), (1, None), (2, ""), (3, "123 -- ½²①Ⅷ 45"), (4, "the " * 100_000), (5, "é")]
 
 
 def test_odd_texts_get_defined_results(spark, tables_mid):
@@ -80,7 +80,15 @@ def test_hash_bound_leaves_enough_rows(n):
     assert min(n, 400) <= round(expected) <= min(n, 450)
 
 
-def test_too_few_labels_are_refused(spark):
-    few = spark.createDataFrame([(1, "a b", 1)], "doc_id long, text string, quality int")
-    with pytest.raises(ValueError):
-        fit_quality(few, few)
+def test_nothing_to_learn_from_gives_defined_results(spark):
+    few = spark.createDataFrame([(1, "a b", 1, "en")], "doc_id long, text string, quality int, lang string")
+    assert [r["score"] for r in score_quality(few, fit_quality(few, few)).collect()] == [0.5]
+    unknown = identify_languages(few, fit_languages(few.limit(0))).first()
+    assert (unknown["lang_pred"], unknown["score"]) == ("und", 0.0)
+
+
+def test_columns_named_like_the_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, "en")], "doc_id long, text string, score int, lang_pred string")
+    found = identify_languages(docs, fit_languages(docs.withColumnRenamed("lang_pred", "lang")))
+    assert sorted(found.columns) == ["doc_id", "lang_pred", "score", "text"]
+    assert found.schema["score"].dataType.simpleString() == "double"
