@@ -16,7 +16,7 @@ from fleetscope.plans.energy import (
 from fleetscope.plans.monitoring import (
     clock_offsets, flatlines, lost_messages, registry_issues, state_times,
 )
-from fleetscope.sources.schemas import DEVICES, SITES
+from fleetscope.sources.schemas import DEVICES, GATEWAY_BATCHES, SITES
 
 T0 = dt.datetime(2026, 3, 2)
 DAY = T0.date()
@@ -101,6 +101,17 @@ def test_energy_follows_a_straight_line_across_midnight(spark):
     assert got == [(DAY, pytest.approx(0.5), 1.0), (DAY + dt.timedelta(1), pytest.approx(1.5), 1.0)]
 
 
+def test_gateway_elements_without_a_device_have_no_forecast(spark, scratch):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("readings", "metric_limits"):
+        os.symlink(f"{source}/{name}.parquet", f"{scratch}/{name}.parquet")
+    # A made-up batch whose only element names no device.
+    body = '{"readings":[{"m":"power","t":1772600000000,"v":10.0}]}'
+    spark.createDataFrame([(1, "gw-0000000001", T0, body)], GATEWAY_BATCHES).write.parquet(
+        f"{scratch}/gateway_batches.parquet")
+    assert power_readings(spark, scratch).filter("device_id is null").count() == 0
+
+
 def test_forecast_is_no_worse_than_yesterday(spark):
     power = power_readings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).cache()
     forecast = forecast_hours(power, HISTORY_FROM, FORECAST_DAY).toPandas()

@@ -15,7 +15,7 @@ from fleetscope.operators.median import medians
 from fleetscope.operators.sweep import open_spans
 from fleetscope.plans.outages import common_silences
 from fleetscope.plans.quantiles import SKETCHES, metric_quantiles, store_daily_sketches
-from fleetscope.plans.trends import days_until_empty, level_shifts
+from fleetscope.plans.trends import days_until_empty, level_shifts, unusual_readings
 from fleetscope.sources.store import read_partitioned
 from fleetscope.sources.schemas import READINGS
 
@@ -57,6 +57,18 @@ def test_level_shift_is_found_at_its_first_day(spark):
     assert got == {"moved": (6, pytest.approx(5), pytest.approx(9)), "exact": (5, 1.0, 2.0)}
 
 
+def test_unusual_readings_depend_on_the_hour(spark):
+    # Warm at noon, cold at night; one night reading is as warm as noon.
+    rows = [(1, "temperature", at(d, h), 30.0 * (h == 12) + d % 3 / 10) for d in range(2, 15) for h in (0, 12)]
+    rows += [(1, "temperature", at(15, 0), 30.0), (1, "temperature", at(15, 0), 0.1), (1, "few", at(2), 9.0)]
+    rows += [(1, "constant", at(d), 5.0 + 40 * (d == 9)) for d in range(2, 15)]
+    found = unusual_readings(spark.createDataFrame(
+        rows, "device_id long, metric string, ts timestamp, value double")).collect()
+    assert [(r["metric"], r["ts"], r["value"], r["usual_value"]) for r in found] == [
+        ("temperature", at(15, 0), 30.0, pytest.approx(0.1))]
+    assert found[0]["score"] == pytest.approx(0.6745 * 29.9 / 0.1)
+
+
 def test_open_spans_equal_brute_force(spark):
     rng = random.Random(7)
     minute = 60_000_000
