@@ -150,8 +150,8 @@ def refuse_unordered(batch: DataFrame, seen: DataFrame, before: Row) -> None:
              .select("_file", "reading_id").take(1))
     if early:
         raise ArrivalOrderError(
-            f"file {early[0]['_file']} holds reading {early[0]['reading_id']}, which arrived "
-            "before readings of files already processed; land files in order of arrival")
+            f"file {early[0]['_file']} holds record {early[0]['reading_id']}, which belongs "
+            "before records of files already processed; land files in their order")
 
 
 # ------------------------------------------------------- per-record flags
