@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetscope.functions.time import MICROS_PER_HOUR, bucket_number, utc_instant
 from fleetscope.plans.energy import power_readings
 from fleetscope.plans.health import CLOCK_SET_FROM
+from fleetscope.plans.ingest import INGEST_GATEWAY_BATCHES_SQL
 from fleetscope.session import job_folder
 from fleetscope.sources.store import read_partitioned, write_partitioned
 
@@ -151,3 +152,23 @@ def power_load_profiles(spark: SparkSession, tables: str, path: str | None = Non
     devices, profiles = load_profiles(shapes)
     write_partitioned(profiles.select("*", metric), f"{target}/profiles", ("metric",))
     return devices
+
+
+# The shapes alone: the profiles are not unique, so tests check what they promise.
+POWER_SHAPES_SQL = f"""
+WITH g AS ({INGEST_GATEWAY_BATCHES_SQL}),
+p AS (
+  SELECT device_id, epoch_us(ts) AS us, value FROM readings WHERE metric = 'power'
+  UNION SELECT device_id, epoch_us(ts), value FROM g WHERE metric = 'power'
+), h AS (
+  SELECT device_id, (us // 3600000000) % 24 AS hour, avg(value) AS watts
+  FROM p JOIN metric_limits l ON l.metric = 'power'
+  WHERE device_id IS NOT NULL AND isfinite(value) AND us >= 946684800000000
+    AND value >= coalesce(min_value, value) AND value <= coalesce(max_value, value)
+  GROUP BY 1, 2
+), r AS (
+  SELECT *, watts / nullif(avg(watts) OVER (PARTITION BY device_id), 0) AS share FROM h
+)
+SELECT device_id, CAST(hour AS INTEGER) AS hour, share FROM r
+WHERE share IS NOT NULL QUALIFY count(*) OVER (PARTITION BY device_id) = 24
+"""

@@ -7,10 +7,12 @@ import itertools
 import os
 
 import numpy as np
+import pytest
 
 from fleetscope.plans.profiles import (
-    SHAPES, daily_shapes, load_profiles, power_load_profiles, read_load_profiles,
+    POWER_SHAPES_SQL, SHAPES, daily_shapes, load_profiles, power_load_profiles, read_load_profiles,
 )
+from tests.oracle import assert_same
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -70,8 +72,10 @@ def test_shapes_need_every_hour_and_some_use(spark):
     assert got.device_id == 1 and np.allclose(got.shape, watts / watts.mean())
 
 
-def test_job_stores_its_profiles(spark, scratch):
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    rows = power_load_profiles(spark, tables, scratch).collect()
-    assert rows
-    _check(rows, read_load_profiles(spark, scratch).collect())
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_job_matches_sql_and_stores_its_profiles(spark, scratch, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    devices = power_load_profiles(spark, tables, scratch)
+    _check(devices.collect(), read_load_profiles(spark, scratch).collect())
+    hours = devices.selectExpr("device_id", "posexplode(shape) AS (hour, share)")
+    assert_same(hours, tables, POWER_SHAPES_SQL)
