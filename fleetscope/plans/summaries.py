@@ -53,11 +53,8 @@ def clean_readings(readings: DataFrame, limits: DataFrame) -> DataFrame:
     return deduplicate(accepted(narrow, limits))
 
 
-def clean_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Per UTC day and metric over validated, deduplicated readings:
-    readings, distinct devices, min, max and total."""
-    kept = clean_readings(load(spark, tables, "readings"),
-                          load(spark, tables, "metric_limits"))
+def clean_day_stats(kept: DataFrame) -> DataFrame:
+    """Per UTC day and metric: readings, distinct devices, min, max and total."""
     # Reduce to one row per device first: exact distinct devices without a
     # second pass over the readings, and a smaller final shuffle.
     per_device = (kept.groupBy(utc_day("ts").alias("day"), "metric", "device_id")
@@ -69,6 +66,13 @@ def clean_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
                  F.sum("s").alias("total")))
 
 
+def clean_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day and metric over validated, deduplicated readings:
+    readings, distinct devices, min, max and total."""
+    return clean_day_stats(clean_readings(load(spark, tables, "readings"),
+                                          load(spark, tables, "metric_limits")))
+
+
 _ACCEPTED_SQL = """
   SELECT r.* FROM readings r JOIN metric_limits l ON r.metric = l.metric
   WHERE r.value IS NOT NULL AND isfinite(r.value)
