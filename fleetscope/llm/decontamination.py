@@ -27,11 +27,12 @@ from fleetscope.llm.tables import load_text_table
 
 # Changed, missing or added words that a copy may have, as a share of the item.
 ERROR_SHARE = 0.2
-# Shorter items, slightly changed, cannot be told from ordinary text: they are
-# searched for as they are.
-MIN_WORDS = 8
-# Items that one automaton holds; more items are searched in several blocks.
-BLOCK_ITEMS = 20_000
+# Shorter items, slightly changed, cannot be told from ordinary text: unless the
+# caller says otherwise, they are searched for as they are.
+EXACT_BELOW = 8
+# Bytes of items that one automaton holds, in about 60 times that much memory;
+# more are searched in several blocks.
+BLOCK_BYTES = 4 << 20
 _OTHER = re.compile(r"[\W_]+")
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff"
@@ -74,9 +75,9 @@ def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
 class ItemSearch:
     """Searches texts for a block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
+    def __init__(self, items: list[tuple[int, str]], error_share: float, exact_below: int):
         self.items = [(item_id, plain_words(text).split()) for item_id, text in items]
-        self.errors = [int(len(words) * error_share) if len(words) >= MIN_WORDS else 0
+        self.errors = [int(len(words) * error_share) if len(words) >= exact_below else 0
                        for _, words in self.items]
         pieces = defaultdict(list)
         for i, (_, words) in enumerate(self.items):
@@ -115,20 +116,23 @@ class ItemSearch:
 
 
 def _blocks(items: DataFrame) -> Iterator[Broadcast]:
-    """The different items (item_id, text) in blocks of bounded size."""
+    """The different items (item_id, text) in blocks of about BLOCK_BYTES."""
     known = items.select("item_id", "text").filter("text is not null").distinct()
-    blocks = max(1, -(-known.count() // BLOCK_ITEMS))
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_BYTES))
     for b in range(blocks):
         rows = known.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
         yield items.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
 
 
-def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE,
+               exact_below: int = EXACT_BELOW) -> DataFrame:
     """Matches of `items` (item_id, text) in `docs` (doc_id, text).
 
     Returns one row per document and item found: doc_id, item_id, distance in
-    words and end_word, the number of words up to the match's end. Items of
-    fewer than MIN_WORDS words match unchanged copies only. Null and
+    words and end_word, the number of words up to the match's end. A copy may
+    differ by `error_share` of the item's words; items of fewer than
+    `exact_below` words match unchanged copies only (0: no such items). Null and
     empty texts on either side match nothing; repeated documents are reported
     each, repeated items once. Items are read in blocks of bounded size, and
     each block is searched for in all documents.
@@ -138,7 +142,7 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     result = None
     for block in _blocks(items):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            search = ItemSearch(block.value, error_share)
+            search = ItemSearch(block.value, error_share, exact_below)
             for batch in batches:
                 hits = [(doc_id, item_id, *hit) for doc_id, text in zip(
                             batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
@@ -154,12 +158,13 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     return result
 
 
-def without_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
+def without_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE,
+                  exact_below: int = EXACT_BELOW) -> DataFrame:
     """The rows of `docs`, all columns, whose text holds none of `items`. Each
     row is judged by its own text, so its id may be missing or repeated."""
     for block in _blocks(items):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            search = ItemSearch(block.value, error_share)
+            search = ItemSearch(block.value, error_share, exact_below)
             for batch in batches:
                 clean = [not search.search(text) for text in batch.column("text").to_pylist()]
                 yield batch.filter(pa.array(clean, pa.bool_()))

@@ -50,23 +50,41 @@ def frequencies(text: str) -> np.ndarray:
     return np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
-def linear_svm(x: np.ndarray, y: np.ndarray, c: float = 10.0, rounds: int = 30) -> np.ndarray:
+def sparse(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose frequency is not zero and their values, and a one for
+    the offset: about a tenth of the memory of the whole vector."""
+    x = np.r_[frequencies(text), np.float32(1)]
+    buckets = np.flatnonzero(x)
+    return buckets.astype(np.int32), x[buckets]
+
+
+def linear_svm(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, c: float = 10.0,
+               rounds: int = 30) -> np.ndarray:
     """Weights (the last one is the offset) of a linear support vector machine
-    for labels -1 and 1, by dual coordinate descent on the squared hinge loss."""
-    x = np.c_[x, np.ones(len(x))]
+    for sparse rows with labels -1 and 1, by dual coordinate descent on the
+    squared hinge loss."""
     rng = np.random.default_rng(0)
-    w, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
-    diagonal = (x * x).sum(1) + 1 / (2 * c)
+    w, alpha = np.zeros((1 << HASH_BITS) + 1), np.zeros(len(rows))
+    diagonal = np.array([values @ values for _, values in rows]) + 1 / (2 * c)
     for _ in range(rounds):
-        for i in rng.permutation(len(x)):
-            gradient = y[i] * (x[i] @ w) - 1 + alpha[i] / (2 * c)
+        for i in rng.permutation(len(rows)):
+            buckets, values = rows[i]
+            gradient = y[i] * (values @ w[buckets]) - 1 + alpha[i] / (2 * c)
             new = max(alpha[i] - gradient / diagonal[i], 0.0)
             if new != alpha[i]:
-                w += (new - alpha[i]) * y[i] * x[i]
+                w[buckets] += (new - alpha[i]) * y[i] * values
                 alpha[i] = new
     return w
 
 
+def mean_profile(rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Mean of sparse rows, without the offset."""
+    total = np.zeros((1 << HASH_BITS) + 1)
+    for buckets, values in rows:
+        total[buckets] += values
+    return total[:-1] / len(rows)
+
+
 def families_of(means: dict[str, np.ndarray]) -> list[list[str]]:
     """Group languages by their mean profiles: the two families that are most
     similar on average (cosine) become one, until there are about as many
@@ -150,10 +168,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     texts = defaultdict(list)
     for r in sorted(known.filter(chosen).distinct().collect(), key=lambda r: (r["h"], r["t"])):
         texts[r["lang"]].append(r["t"])
-    vectors = {k: np.array([frequencies(t) for t in texts[k][:TRAINING_TEXTS]])
-               for k in sorted(texts)}
-    families = families_of({k: v.mean(0) for k, v in vectors.items()})
-    x = np.concatenate([vectors[k] for f in families for k in f])
+    vectors = {k: [sparse(t) for t in texts[k][:TRAINING_TEXTS]] for k in sorted(texts)}
+    families = families_of({k: mean_profile(v) for k, v in vectors.items()})
+    x = [row for f in families for k in f for row in vectors[k]]
     family = np.repeat(np.arange(len(families)), [sum(len(vectors[k]) for k in f) for f in families])
     weights = np.array([linear_svm(x, np.where(family == i, 1.0, -1.0))
                         for i in range(len(families))])
@@ -161,7 +178,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     for f in families:
         for a, b in combinations(f, 2):
             y = np.repeat([1.0, -1.0], [len(vectors[a]), len(vectors[b])])
-            pairs[a, b] = linear_svm(np.concatenate([vectors[a], vectors[b]]), y)
+            pairs[a, b] = linear_svm(vectors[a] + vectors[b], y)
     return LanguageModel(families, weights, pairs)
 
 

@@ -34,7 +34,7 @@ def test_bit_parallel_distance_equals_plain_one():
 
 
 def test_matches_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
     rng = random.Random(6)
     vocabulary = [f"v{i}" for i in range(60)]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(8, 40)))) for i in range(20)]
@@ -83,3 +83,6 @@ def test_short_items_and_scripts_without_spaces(spark):
         "doc_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["distance"]) for r in find_items(docs, items).collect()}
     assert found == {(1, 1, 0), (3, 2, 0), (4, 2, 1), (5, 3, 0)}
+    changed = {(r["doc_id"], r["item_id"], r["distance"])
+               for r in find_items(docs, items, exact_below=0).collect()}
+    assert changed == found | {(2, 1, 1)}
