@@ -35,6 +35,14 @@ def test_medians_equal_brute_force(spark):
     assert got == {k: pytest.approx(statistics.median(v), abs=1e-12) for k, v in held.items() if v}
 
 
+def test_medians_compute_a_value_once_and_place_infinite_ones(spark):
+    rows = spark.createDataFrame([(1, v) for v in (1.0, float("inf"), float("inf"))], "k int, v double")
+    found = medians(rows, ["k"], "v")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "signum" in line.lower()]
+    assert found.first()["median"] == float("inf")
+
+
 def test_battery_trend_starts_anew_with_each_battery(spark):
     rows = [(1, at(d), 100.0 - 5 * d) for d in range(2, 12)]                     # empty on the 20th
     rows += [(2, at(d), 60.0 - 10 * d) for d in range(2, 5)] + [(2, at(9), 90.0), (2, at(11), 80.0)]
