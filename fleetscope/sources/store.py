@@ -8,11 +8,13 @@ with large partitions split, so the number of files follows the data's size.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetscope.functions.time import utc_day
-from fleetscope.session import list_dir_names
+from fleetscope.session import list_dir_names, shared_folder
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -49,3 +51,12 @@ def empty_days(spark: SparkSession, path: str, schema: T.StructType, days: list)
 def store_by_day(df: DataFrame, path: str) -> None:
     """Write readings partitioned by the UTC day of ts."""
     write_partitioned(with_day(df), path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written to a fresh folder of `job` and read back, so that the steps
+    that use it do not each compute it again."""
+    spark = df.sparkSession
+    folder = f"{shared_folder(spark)}/{job}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

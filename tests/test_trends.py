@@ -135,3 +135,12 @@ def test_stored_summaries_replace_only_their_days(spark, scratch):
     store_daily_sketches(readings(4, 4, 4), scratch)
     got = read_partitioned(spark, scratch, SKETCHES).collect()
     assert sorted((r["day"].day, r["n_readings"]) for r in got) == [(3, 2), (4, 3)]
+
+
+def test_instants_are_reduced_after_the_shuffle_only(spark):
+    rows = [(1, "co2", at(d), float(d % 3)) for d in range(1, 15)] + [(1, "co2", at(15), 90.0)]
+    found = unusual_readings(spark.createDataFrame(
+        rows, "device_id long, metric string, ts timestamp, value double"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+    assert [r["value"] for r in found.collect()] == [90.0]
