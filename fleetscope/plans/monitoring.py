@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.payload import with_payload_fields
 from fleetscope.functions.time import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, micros, micros_bucket, utc_day,
-    utc_instant,
+    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, bucket_number, micros, micros_bucket,
+    utc_day, utc_instant,
 )
 from fleetscope.functions.values import is_usable
 from fleetscope.operators.quality import accepted
@@ -129,22 +129,38 @@ def flatlines(samples: DataFrame, longer_than_us: int) -> DataFrame:
 
     An instant with another value, or with several, ends a run. Values that
     are not usable and instants of unset clocks play no part.
+
+    Time is cut into stretches of that length. A run inside one stretch is too
+    short, so only the first and the last run of each stretch leave it, and
+    runs that meet at the edge of two stretches are put together.
     """
+    stretch = [*SERIES, "_stretch"]
     instants = (samples.filter(is_usable("value") & (F.col("ts") >= utc_instant(CLOCK_SET_FROM)))
-                .groupBy(*SERIES, "ts")
-                .agg(F.min("value").alias("value"), F.max("value").alias("_most"))
-                .withColumn("_one", F.col("value") == F.col("_most")).drop("_most"))
-    before = prior_max(instants, F.struct("ts", "value", "_one"), "_prev", SERIES, [F.col("ts")],
-                       time_buckets())
-    goes_on = F.col("_one") & F.col("_prev._one") & (F.col("value") == F.col("_prev.value"))
-    marked = (before.withColumn("_start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("ts")))
-              .drop("_prev"))
-    runs = prior_max(marked, F.col("_start"), "_earlier", SERIES, [F.col("ts")], time_buckets())
-    return (runs.filter("_one")
-            .groupBy(*SERIES, F.coalesce("_start", "_earlier").alias("start_ts"))
-            .agg(F.max("ts").alias("end_ts"), F.min("value").alias("value"),
-                 F.count("*").alias("n_instants"))
-            .filter(micros("end_ts") - micros("start_ts") > longer_than_us))
+                .select(*SERIES, "ts", "value", bucket_number("ts", longer_than_us).alias("_stretch"))
+                .repartition(*stretch)
+                .groupBy(*stretch, "ts").agg(F.min("value").alias("value"), F.max("value").alias("_most"))
+                .withColumn("_one", F.col("value") == F.col("_most")))
+
+    def numbered(rows: DataFrame, keys, order: str, may_go_on: Column) -> DataFrame:
+        """Add `_run`, which rises with every row that does not continue the one before."""
+        w = Window.partitionBy(*keys).orderBy(order)
+        goes_on = (may_go_on & F.col("_one") & F.lag("_one").over(w)
+                   & (F.col("value") == F.lag("value").over(w)))
+        return (rows.withColumn("_new", ~F.coalesce(goes_on, F.lit(False)))
+                .withColumn("_run", F.count_if("_new").over(w)))
+
+    within = Window.partitionBy(*stretch).orderBy("_run")
+    edges = (numbered(instants, stretch, "ts", F.lit(True)).groupBy(*stretch, "_run")
+             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.min("value").alias("value"),
+                  F.count("*").alias("n_instants"), F.min("_one").alias("_one"))
+             .withColumn("_next", F.lead("_run").over(within))
+             .filter((F.col("_run") == 1) | F.col("_next").isNull()).drop("_run", "_next"))
+    series = Window.partitionBy(*SERIES).orderBy("start_ts")
+    other_stretch = F.col("_stretch") != F.lag("_stretch").over(series)
+    return (numbered(edges, SERIES, "start_ts", other_stretch).filter("_one").groupBy(*SERIES, "_run")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                 F.min("value").alias("value"), F.sum("n_instants").alias("n_instants"))
+            .filter(micros("end_ts") - micros("start_ts") > longer_than_us).drop("_run"))
 
 
 def sensor_flatline_runs(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,32 @@ def test_flatlines_end_at_other_values_but_not_at_silence(spark):
     assert got == [(1, "co2", ts(0), ts(7), 5.0, 3), (3, "co2", ts(0), ts(90), 7.0, 2)]
 
 
+def test_flatlines_equal_brute_force_with_two_shuffles(spark):
+    rng = random.Random(3)
+    rows = [(d, ts(rng.randrange(200) / 2), float(rng.random() < 0.1)) for d in range(12)
+            for _ in range(10 * d + 2)]
+    want = []
+    for d in range(12):
+        held = {}
+        for _, t, v in (r for r in rows if r[0] == d):
+            held.setdefault(t, set()).add(v)
+        runs, last = [], None
+        for t, values in sorted(held.items()):
+            if len(values) == 1 and values == last:
+                runs[-1].append(t)
+            elif len(values) == 1:
+                runs.append([t])
+            last = values
+        want += [(d, "co2", r[0], r[-1], held[r[0]].pop(), len(r)) for r in runs
+                 if r[-1] - r[0] > dt.timedelta(hours=6)]
+    found = flatlines(spark.createDataFrame([(d, "co2", t, v) for d, t, v in rows],
+                                            "device_id long, metric string, ts timestamp, value double"),
+                      6 * MICROS_PER_HOUR)
+    assert sorted(tuple(r) for r in found.collect()) == want
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_clock_offset_is_an_exact_median_of_first_arrivals(spark):
     delays = [-2.5, 0.000001, 0.000003, 0.5, 7000.0, 1.25]
     rows = [(1, "co2", ts(6) - dt.timedelta(seconds=s), ts(6)) for s in delays]
