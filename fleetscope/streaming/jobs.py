@@ -170,7 +170,9 @@ def offline_alerts_handler(spark: SparkSession, out: str, checkpoint: str):
         reach = reach_after(batch, before).first()
         new_max = reach["max_ts_us"]
 
-        on_time = with_watermark(batch, before["max_ts_us"]).filter(~F.col("late"))
+        # Kept, because three steps below read it and each would sort the batch anew.
+        on_time = (with_watermark(batch, before["max_ts_us"]).filter(~F.col("late"))
+                   .select("device_id", "ts", *ARRIVAL_ORDER, "_g_us").persist())
         per_device = prior_max(on_time, micros("ts"), "_l_in", ["device_id"],
                                ARRIVAL_ORDER, arrival_buckets())
         state = devices.select("device_id", F.col("last_us").alias("_l_state"),
@@ -206,6 +208,7 @@ def offline_alerts_handler(spark: SparkSession, out: str, checkpoint: str):
         save_seen(batch, seen, checkpoint, batch_id)
         save_state(spark.createDataFrame([reach], REACH), checkpoint, "reach", batch_id)
         final.unpersist()
+        on_time.unpersist()
         batch.unpersist()
     return handle
 

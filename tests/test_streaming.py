@@ -159,3 +159,15 @@ def test_gateway_stream_batches_and_resume_match_sql(spark, scale):
     result = _run(spark, gateway.stream_gateway_readings, tables, files, len(files), resumed,
                   per_trigger=None)
     assert_same(result, tables, gateway.STREAM_GATEWAY_READINGS_SQL)
+
+
+def test_offline_alerts_sort_each_batch_by_arrival_once(spark, tables_small, scratch, monkeypatch):
+    kept, scan = [], jobs.prior_max
+
+    def watched(df, *args):
+        kept.append(df.storageLevel.useDisk)
+        return scan(df, *args)
+
+    monkeypatch.setattr(jobs, "prior_max", watched)
+    jobs.stream_offline_alerts(spark, tables_small, folder=scratch)
+    assert kept == [True]
