@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.time import MICROS_PER_HOUR
 from fleetscope.operators.series import resample_last, with_rolling_zscore
+from fleetscope.plans.common import load
 from fleetscope.sources.gateway import unpack_batches
 from fleetscope.sources.schemas import DEVICES, GATEWAY_BATCHES, HEARTBEATS, METRIC_LIMITS, READINGS
 from fleetscope.sources.tables import SchemaMismatchError, arrow_uri, read_landed
@@ -125,3 +126,9 @@ def test_late_copies_change_neither_version_nor_count(spark):
                   (1, 1, "co2", at(10), 1.0, old, at(900))])
     assert [r["reported_firmware"] for r in firmware_drift(spark, tables).collect()] == ["2.0"]
     assert [r["n_readings"] for r in heartbeat_gaps(spark, tables).collect()] == [2]
+
+
+def test_scores_need_four_shuffles(spark, tables_small):
+    readings = load(spark, tables_small, "readings")
+    plan = with_rolling_zscore(readings, 6 * MICROS_PER_HOUR)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 4
