@@ -2,11 +2,15 @@
 
 A merge-type encoding is valid exactly when every pair of neighbouring tokens
 is: merging the characters of the two tokens again must give the same two
-tokens. The encoder therefore walks a text from the left, takes the longest
-vocabulary piece at each position (one Aho-Corasick pass finds them all),
-checks it against the token before it, and backtracks to shorter pieces when
-no compatible continuation exists. A bitfield remembers the positions from
-which the rest of the text could not be encoded, so none is tried twice.
+tokens. The encoder therefore walks a text from the left, looks up the longest
+vocabulary piece at each position, checks it against the token before it, and
+backtracks to shorter pieces when no compatible continuation exists. Positions
+from which the rest of the text could not be encoded are remembered, so none
+is tried twice.
+
+Whether two tokens are compatible follows from how each of them is merged from
+its characters: they are, unless at some point their touching ends would merge
+before either grows.
 
 No piece holds a word mark after another character, so a text splits at its
 spaces into units that are encoded on their own and remembered.
@@ -29,9 +33,23 @@ from fleetscope.llm.tables import load_text_table, tokenizer_path, with_text_col
 MARK = "▁"
 # Piece types of the model file.
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
-# Units that a worker remembers before it starts afresh.
+# Units, and pairs of tokens, that a worker remembers.
 REMEMBERED_UNITS = 300_000
 _UNIT = re.compile(" +[^ ]*")
+# Ends the steps by which a part of a piece grows.
+_GROWN = [(-np.inf, "")]
+
+
+def _growth(part: str, steps: list[tuple[float, str]]) -> list[tuple[float, str]]:
+    """Steps (score, part) at which a part grows, each with the lowest score
+    of the merges that must come before it is reached."""
+    out, lowest = [], np.inf
+    for score, after in steps:
+        lowest = min(lowest, score)
+        if after != part:
+            out.append((lowest, after))
+            part, lowest = after, np.inf
+    return out + _GROWN
 
 
 class PieceEncoder(dict):
@@ -62,79 +80,114 @@ class PieceEncoder(dict):
             elif p.type == UNKNOWN:
                 self.unknown = i
                 self.surface[i] = proto.trainer_spec.unk_surface.encode()
+        self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.compatible: dict[tuple[str, str], bool] = {}
-        self.pieces = ahocorasick.Automaton()
+        self.older: dict[str, bytes] = {}
+        # How the first and the last part of each piece grow while it is merged.
+        self.starts: dict[str, list[tuple[float, str]]] = {}
+        self.ends: dict[str, list[tuple[float, str]]] = {}
         for piece in self.scores:
-            if self.merged(piece) == [piece]:
-                self.pieces.add_word(piece, piece)
-        self.pieces.make_automaton()
-
-    def merged(self, text: str) -> list[str]:
-        """Merge the characters of a short text by score, leftmost first."""
-        parts = list(text)
+            parts, steps = self.merged(piece)
+            if parts == [piece]:
+                self.starts[piece] = _growth(piece[0], [(score, first) for score, first, _ in steps])
+                self.ends[piece] = _growth(piece[-1], [(score, last) for score, _, last in steps])
+        self.pieces = ahocorasick.Automaton()
+        # The longest piece that each beginning of a piece starts with.
+        self.longest: dict[str, str | None] = {}
+        for piece in self.starts:
+            self.pieces.add_word(piece, None)
+            known = None
+            for n in range(1, len(piece) + 1):
+                known = piece[:n] if piece[:n] in self.starts else known
+                self.longest[piece[:n]] = known
+        self.shorter = {piece: self.longest.get(piece[:-1]) for piece in self.starts}
+        self.most = max(map(len, self.starts))
+
+    def merged(self, text: str) -> tuple[list[str], list[tuple[float, str, str]]]:
+        """Merge the characters of a short text by score, leftmost first. Returns
+        the parts that remain, and each merge's score, first and last part."""
+        parts, steps = list(text), []
         while len(parts) > 1:
-            best = max(range(len(parts) - 1),
-                       key=lambda i: (self.scores.get(parts[i] + parts[i + 1], -np.inf), -i))
-            pair = parts[best] + parts[best + 1]
-            if pair not in self.scores:
+            score, left = max((self.scores.get(parts[i] + parts[i + 1], -np.inf), -i)
+                              for i in range(len(parts) - 1))
+            if score == -np.inf:
                 break
-            parts[best:best + 2] = [pair]
-        return parts
+            parts[-left:2 - left] = [parts[-left] + parts[1 - left]]
+            steps.append((score, parts[0], parts[-1]))
+        return parts, steps
 
     def fits(self, left: str, right: str) -> bool:
-        """Whether two tokens stay as they are when merged again together."""
-        key = (left, right)
-        if key not in self.compatible:
-            if len(self.compatible) > REMEMBERED_UNITS:
-                self.compatible.clear()
-            self.compatible[key] = self.merged(left + right) == [left, right]
-        return self.compatible[key]
+        """Whether two tokens stay as they are when merged again together.
+
+        Lets both grow, highest score first and the left one on ties, until
+        the parts that touch would merge before either grows.
+        """
+        ends, starts = iter(self.ends.get(left, _GROWN)), iter(self.starts.get(right, _GROWN))
+        end, start = left[-1], right[0]
+        (of_left, next_end), (of_right, next_start) = next(ends), next(starts)
+        while True:
+            across = self.scores.get(end + start)
+            if across is not None and across > of_left and across >= of_right:
+                return False
+            if of_left < of_right:
+                start = next_start
+                of_right, next_start = next(starts)
+            elif next_end:
+                end = next_end
+                of_left, next_end = next(ends)
+            else:
+                return True
+
+    def longest_at(self, text: str, at: int) -> str:
+        """The longest piece at a position, or the character if there is none."""
+        ahead = text[at:at + self.most]
+        return self.longest.get(ahead[:self.pieces.longest_prefix(ahead)]) or text[at]
 
     def tokens(self, text: str) -> list[str]:
         """The tokens of a unit; characters without a piece stay single."""
-        starts: list[list[str]] = [[] for _ in text]
-        for end, piece in self.pieces.iter(text):
-            starts[end - len(piece) + 1].append(piece)
-        for i, found in enumerate(starts):
-            if not found:
-                found.append(text[i])
-            # Matches arrive by their end, so the longest piece is the last.
-        failed = 0
+        compatible = self.compatible
         path: list[str] = []
-        choice = [len(starts[0]) - 1]
-        at = 0
-        while at < len(text):
-            k = choice[-1]
-            while k >= 0:
-                piece = starts[at][k]
-                if (not failed >> (at + len(piece)) & 1
-                        and (not path or self.fits(path[-1], piece))):
-                    break
-                k -= 1
-            if k >= 0:
-                choice[-1] = k - 1
+        failed = set()
+        at, last = 0, None
+        piece = self.longest_at(text, 0)
+        while True:
+            after = at + len(piece)
+            fits = after not in failed
+            if fits and last is not None:
+                fits = compatible.get((last, piece))
+                if fits is None:
+                    if len(compatible) >= REMEMBERED_UNITS:
+                        compatible.clear()
+                    fits = compatible[last, piece] = self.fits(last, piece)
+            if fits:
                 path.append(piece)
-                at += len(piece)
-                if at < len(text):
-                    choice.append(len(starts[at]) - 1)
-            else:
-                failed |= 1 << at
-                choice.pop()
-                at -= len(path.pop())
-        return path
+                if after == len(text):
+                    return path
+                at, last = after, piece
+                piece = self.longest_at(text, at)
+                continue
+            piece = self.shorter.get(piece)
+            while piece is None:
+                failed.add(at)
+                at -= len(last)
+                piece = self.shorter.get(path.pop())
+                last = path[-1] if path else None
+
+    def spelled(self, token: str) -> bytes:
+        """Id bytes of a character without a piece."""
+        ids = [self.bytes_ids[b] for b in token.encode()] if self.bytes_ids else [self.unknown]
+        return np.array(ids, dtype=np.int32).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        ids = []
-        for token in self.tokens(unit.replace(" ", MARK)):
-            if token in self.ids:
-                ids.append(self.ids[token])
-            elif self.bytes_ids:
-                ids.extend(self.bytes_ids[b] for b in token.encode())
-            else:
-                ids.append(self.unknown)
-        out = np.array(ids, dtype=np.int32).tobytes()
+        out = self.older.get(unit)
+        if out is None:
+            known = self.id_bytes
+            out = b"".join([known.get(token) or self.spelled(token)
+                            for token in self.tokens(unit.replace(" ", MARK))])
         if len(unit) <= 64:
-            if len(self) >= REMEMBERED_UNITS:
+            if len(self) >= REMEMBERED_UNITS // 2:
+                # Units in use come back from the older half; the others go.
+                self.older = dict(self)
                 self.clear()
             self[unit] = out
         return out

@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetscope.llm import piece_encoding
 from fleetscope.llm.piece_encoding import PieceEncoder, encode_texts
 from fleetscope.llm.tables import load_text_table, tokenizer_path
 from fleetscope.llm.token_counts import TokenCounter, count_tokens
@@ -46,6 +47,31 @@ def test_pieces_equal_the_library():
         assert encoder.decode(ids) == library.decode(ids.tolist()), repr(text[:80])
 
 
+def test_tokens_fit_if_merging_them_again_changes_nothing():
+    with open(PIECES, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    rng = random.Random(7)
+    pieces = [piece for piece in encoder.starts if len(piece) < 5] + ["語", "🙂"]
+    seen = set()
+    for _ in range(20_000):
+        pair = rng.choice(pieces), rng.choice(pieces)
+        seen.add(fits := encoder.fits(*pair))
+        assert fits == (encoder.merged("".join(pair))[0] == list(pair)), pair
+    assert seen == {True, False}
+
+
+def test_words_in_use_are_encoded_once_however_many_others_come(monkeypatch):
+    monkeypatch.setattr(piece_encoding, "REMEMBERED_UNITS", 20)
+    with open(PIECES, "rb") as file:
+        encoder = PieceEncoder(file.read())
+    encoded, tokens = [], encoder.tokens
+    encoder.tokens = lambda unit: encoded.append(unit) or tokens(unit)
+    for i in range(200):
+        encoder.encode(f"the {i}")
+    assert encoded.count("▁the") == 1
+    assert len(encoder) + len(encoder.older) <= 20
+
+
 def test_counts_equal_the_library():
     with open(BYTES, encoding="utf-8") as file:
         counter = TokenCounter(file.read())
