@@ -49,8 +49,11 @@ class Similarity:
     miss: float = 1e-5
     # Similarity below which a candidate does not join a family.
     related: float = 0.4
-    # Shingles that one block of a family holds at most, on average.
+    # Shingles that one block of a family holds at most, on average: its memory.
     block_shingles: int = 4_000_000
+    # Documents that it holds at most, on average: comparing similar pages that
+    # do not reach the threshold takes time by the square of their number.
+    block_documents: int = 2_000
 
     @property
     def hashes(self) -> int:
@@ -211,20 +214,27 @@ def links_within(sets: list[np.ndarray], signs: np.ndarray, how: Similarity) ->
     return links
 
 
+def _dealt(families: DataFrame, how: Similarity) -> DataFrame:
+    """`families` with a row for each pair of blocks (low, high) of the family
+    in which a document is compared. Every two documents meet in one of them."""
+    blocks = F.greatest(F.ceil(F.sum("n_shingles") / how.block_shingles),
+                        F.ceil(F.count("*") / how.block_documents)).cast("int")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return (families.join(families.groupBy("component").agg(blocks.alias("blocks")), "component")
+            .select(*families.columns, block.alias("block"), other)
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("block", "other"))
+
+
 def near_links(docs: DataFrame, sketches: DataFrame, how: Similarity) -> DataFrame:
     """Links (a, b) that connect every pair of similar documents of `docs`."""
     folder = new_folder(docs.sparkSession, "near_dedup")
     families = written(_families(sketches, how).join(
         sketches.select(F.col("doc_id").alias("id"), "n_shingles", "signature"), "id"), folder)
-    sizes = families.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / how.block_shingles).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = families.join(sizes, "component").withColumn("block", block)
     text = docs.select(F.col("doc_id").alias("id"), "text")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = (dealt.join(text, "id").select("component", "block", "id", "signature", "text", other)
-            .select("component", F.least("block", "other").alias("low"),
-                    F.greatest("block", "other").alias("high"), "id", "signature", "text"))
+    rows = (_dealt(families, how).join(text, "id")
+            .select("component", "low", "high", "id", "signature", "text"))
     keys = ["component", "low", "high"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pytest
 
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.near_dedup import (
-    Similarity, links_within, min_hashes, near_duplicates, needed_matches,
+    Similarity, _dealt, links_within, min_hashes, near_duplicates, needed_matches,
 )
 from fleetscope.llm.words import WORD
 
@@ -60,6 +60,25 @@ def test_groups_equal_brute_force(spark, block_shingles):
     assert got == brute_force(rows, 4)
 
 
+def test_large_families_are_compared_in_blocks_of_bounded_size(spark):
+    families = spark.createDataFrame([(i, i % 10 and 1, 9) for i in range(600)],
+                                     "id long, component long, n_shingles long")
+    together = {}
+    for r in _dealt(families, Similarity(block_documents=100)).collect():
+        together.setdefault((r["component"], r["low"], r["high"]), []).append(r["id"])
+    assert max(map(len, together.values())) < 300
+    assert [len(ids) for key, ids in together.items() if key[0] == 0] == [60]
+    met = {(a, b) for key, ids in together.items() if key[0] == 1 for a in ids for b in ids}
+    assert len(met) == 540 * 540
+
+
+def test_groups_do_not_depend_on_the_number_of_documents_in_a_block(spark):
+    rows = made_up_rows(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(docs, Similarity(shingle_words=4, block_documents=4)).collect()
+    assert sorted(tuple(r) for r in got) == brute_force(rows, 4)
+
+
 def test_a_large_family_of_similar_pages_is_linked_page_by_page():
     common = np.arange(1, 70, dtype=np.uint64)
     pages = [np.concatenate([common, np.arange(5 * i, 5 * i + 5, dtype=np.uint64) + np.uint64(1000)])
